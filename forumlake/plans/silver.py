@@ -107,8 +107,8 @@ def write_silver(
 
     Every (tag, hour) partition the files touch is replaced, including hours
     whose only file is unusable (they are rewritten empty). Unusable files are
-    written beside the lake under ``<lake_root>/quarantine/<entity>`` with
-    their reason and payload, partitioned by tag and hour like silver.
+    written beside the lake under ``<lake_root>/quarantine/<entity>/run=<run_id>``
+    with their reason and payload.
     """
     classified = classified_files(files, entity).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -125,12 +125,9 @@ def write_silver(
             "file_key", "entity", "tag", "snapshot_hour", "written_at",
             F.col("status").alias("reason"), "payload",
         )
-        lake.write_partitions(
-            quarantined.withColumns(lake.hour_partition_columns()),
-            f"{lake_root}/quarantine/{entity}",
-            SILVER_PARTITIONS,
-            touched,
-        )
+        # Quarantine is a per-run log beside the lake: a rerun of the same run
+        # id replaces its own folder and nothing else.
+        quarantined.coalesce(1).write.mode("overwrite").parquet(quarantine_path(lake_root, entity, run_id))
     finally:
         classified.unpersist()
 
@@ -139,12 +136,17 @@ def read_silver(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
     return lake.read_partitioned(spark, f"{lake_root}/silver/{entity}", silver_schema(entity))
 
 
+def quarantine_path(lake_root: str, entity: str, run_id: str) -> str:
+    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in run_id)
+    return f"{lake_root}/quarantine/{entity}/run={safe}"
+
+
 def read_quarantine(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
+    """All quarantined files of an entity, across runs, with their payloads."""
     schema = C.struct_type(
         [
-            ("file_key", "string"), ("entity", "string"), ("snapshot_hour", "timestamp"),
-            ("written_at", "timestamp"), ("reason", "string"), ("payload", "string"),
-            ("tag", "string"), ("year", "string"), ("month", "string"), ("day", "string"), ("hour", "string"),
+            ("file_key", "string"), ("entity", "string"), ("tag", "string"), ("snapshot_hour", "timestamp"),
+            ("written_at", "timestamp"), ("reason", "string"), ("payload", "string"), ("run", "string"),
         ]
     )
     return lake.read_partitioned(spark, f"{lake_root}/quarantine/{entity}", schema)

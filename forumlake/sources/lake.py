@@ -11,6 +11,7 @@ only partition keys, never data rows, reach the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,15 @@ def write_partitions(
     emptied = sorted({tuple(t) for t in touched} - produced)
     if emptied:
         data_schema = T.StructType([f for f in df.schema.fields if f.name not in partition_by])
-        empty = spark.createDataFrame([], data_schema)
-        for values in emptied:
-            empty.coalesce(1).write.mode("overwrite").parquet(leaf_path(root, partition_by, values))
+        empty = spark.createDataFrame([], data_schema).coalesce(1)
+
+        def clear(values: tuple) -> None:
+            empty.write.mode("overwrite").parquet(leaf_path(root, partition_by, values))
+
+        # Emptied partitions are rare (hours whose only file was unusable);
+        # their small writes run concurrently as separate Spark jobs.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(clear, emptied))
     return emptied
 
 
