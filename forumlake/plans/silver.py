@@ -102,6 +102,7 @@ def write_silver(
     run_id: str = DEFAULT_RUN_ID,
     threshold: int = 10,
     keep_text_posts: bool = False,
+    extra_touched: list[tuple] = (),
 ) -> None:
     """Build silver for ``files`` and write it under ``<lake_root>/silver/<entity>``.
 
@@ -120,6 +121,7 @@ def write_silver(
             .distinct()
             .collect()
         ]
+        touched = touched + [tuple(t) for t in extra_touched]
         lake.write_partitions(rows, f"{lake_root}/silver/{entity}", SILVER_PARTITIONS, touched)
         quarantined = classified.where(F.col("status") != B.USED).select(
             "file_key", "entity", "tag", "snapshot_hour", "written_at",

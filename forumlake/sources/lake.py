@@ -48,7 +48,10 @@ def write_partitions(
     """
     spark = df.sparkSession
     obs = Observation(f"partitions_{abs(hash(root)) % 10**8}")
-    observed = df.observe(obs, F.collect_set(F.struct(*partition_by)).alias("parts"))
+    # Rebalance on the partition columns: each task then writes few
+    # partitions (no small-file explosion) while AQE splits a hot partition.
+    balanced = df.hint("rebalance", *partition_by)
+    observed = balanced.observe(obs, F.collect_set(F.struct(*partition_by)).alias("parts"))
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
