@@ -362,3 +362,143 @@ def silver_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = schema_report(posts, "posts") + schema_report(comms, "communities")
     schema = "entity string, column_name string, expected_type string, found_type string, required boolean, status string"
     return spark.createDataFrame(rows, schema)
+
+
+# DuckDB statements of the queries above, used to test them.
+_DAY = "CAST(snapshot_hour AT TIME ZONE 'UTC' AS DATE)"
+_VALID = "post_id IS NOT NULL AND post_id <> 0"
+_NONBLANK = (
+    "'[^\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}"
+    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]'"
+)
+
+FEED_OVERLAP_SQL = f"""
+WITH k AS (
+  SELECT 'posts' AS entity, {_DAY} AS day, CAST(post_id AS VARCHAR) AS key, source FROM silver_posts WHERE {_VALID}
+  UNION ALL
+  SELECT 'communities', {_DAY}, community_name, source FROM silver_communities
+), per AS (SELECT entity, day, key, CAST(count(DISTINCT source) AS INTEGER) AS n_feeds FROM k GROUP BY 1, 2, 3),
+g AS (SELECT entity, day, n_feeds, count(*) AS n_keys FROM per GROUP BY 1, 2, 3)
+SELECT entity, day, n_feeds, n_keys, n_keys / sum(n_keys) OVER (PARTITION BY entity, day) AS share FROM g
+"""
+
+VOLUME_ANOMALIES_SQL = """
+WITH s AS (
+  SELECT source_file, min(source) AS source, min(snapshot_hour) AS snapshot_hour, count(*) AS n_rows
+  FROM (SELECT source_file, source, snapshot_hour FROM silver_posts
+        UNION ALL SELECT source_file, source, snapshot_hour FROM silver_communities) GROUP BY 1
+), m AS (SELECT source, quantile_disc(n_rows, 0.5) AS feed_median FROM s GROUP BY 1)
+SELECT source_file, s.source, snapshot_hour, n_rows, feed_median,
+  n_rows < 0.5 * feed_median OR n_rows > 2 * feed_median AS anomalous
+FROM s JOIN m USING (source)
+"""
+
+REPEATED_SILVER_ROWS_SQL = """
+WITH p AS (
+  SELECT 'posts' AS entity, source_file, count(*) AS n_rows, count(DISTINCT silver_posts) AS n_distinct
+  FROM silver_posts GROUP BY 2
+), c AS (
+  SELECT 'communities' AS entity, source_file, count(*) AS n_rows, count(DISTINCT silver_communities) AS n_distinct
+  FROM silver_communities GROUP BY 2
+)
+SELECT entity, source_file, n_rows, n_distinct, n_rows - n_distinct AS n_repeated
+FROM (SELECT * FROM p UNION ALL SELECT * FROM c) WHERE n_rows > n_distinct
+"""
+
+RUN_LOOKUP_SQL = """
+WITH b AS (
+  SELECT 'posts' AS entity, run_id, source, source_file, snapshot_hour, processed_at FROM silver_posts
+  UNION ALL
+  SELECT 'communities', run_id, source, source_file, snapshot_hour, processed_at FROM silver_communities
+)
+SELECT entity, run_id, count(*) AS n_rows, count(DISTINCT source_file) AS n_files,
+  list_sort(list(DISTINCT regexp_replace(source, '^(posts|communities)_', ''))) AS tags,
+  min(snapshot_hour) AS first_snapshot, max(snapshot_hour) AS last_snapshot,
+  count(*) FILTER (WHERE TRY_CAST(processed_at AS TIMESTAMPTZ) >= snapshot_hour + INTERVAL 24 HOUR) AS late_rows
+FROM b GROUP BY 1, 2
+"""
+
+_RANKED_POSTS = f"""
+  SELECT s.*, f.gold_rank, {_DAY} AS day
+  FROM silver_posts s JOIN feed_config f ON f.entity = 'posts' AND s.source = 'posts_' || f.tag
+"""
+
+_POST_GROUPS = f"""
+  SELECT day, post_id, count(*) AS n_rows,
+    first(struct_pack(community_name, url, source_file, score, num_comments)
+          ORDER BY gold_rank, snapshot_hour, source_file, pos) AS w,
+    max(score) AS max_score, max(num_comments) AS max_comments,
+    list_sort(list(DISTINCT source_file)) AS files, list_sort(list(DISTINCT run_id)) AS run_ids
+  FROM ({_RANKED_POSTS}) GROUP BY 1, 2
+"""
+
+_KEPT = f"regexp_matches(w.community_name, {_NONBLANK}) AND w.url IS NOT NULL AND w.url <> ''"
+
+LINEAGE_TRACE_SQL = f"""
+SELECT day, post_id, w.source_file AS winner_file, files, CAST(len(files) AS BIGINT) AS n_files, n_rows, run_ids
+FROM ({_POST_GROUPS})
+"""
+
+STALE_COUNT_GAP_SQL = f"""
+SELECT day, post_id, w.score AS gold_score, max_score, max_score - w.score AS score_gap,
+  w.num_comments AS gold_comments, max_comments, max_comments - w.num_comments AS comment_gap
+FROM ({_POST_GROUPS}) WHERE {_KEPT}
+"""
+
+GOLD_DAILY_DIFF_SQL = f"""
+WITH k AS (SELECT day, post_id FROM ({_POST_GROUPS}) WHERE {_KEPT} AND post_id IS NOT NULL),
+span AS (SELECT min(day) AS lo, max(day) AS hi FROM k),
+entered AS (
+  SELECT k.day, k.post_id, 'entered' AS change FROM k, span
+  WHERE k.day > span.lo AND NOT EXISTS (SELECT 1 FROM k p WHERE p.post_id = k.post_id AND p.day = k.day - INTERVAL 1 DAY)
+),
+gone AS (
+  SELECT CAST(k.day + INTERVAL 1 DAY AS DATE) AS day, k.post_id, 'left' AS change FROM k, span
+  WHERE k.day + INTERVAL 1 DAY <= span.hi
+    AND NOT EXISTS (SELECT 1 FROM k n WHERE n.post_id = k.post_id AND n.day = k.day + INTERVAL 1 DAY)
+)
+SELECT * FROM entered UNION ALL SELECT * FROM gone
+"""
+
+MERGE_ACCOUNTING_SQL = f"""
+WITH r AS (
+  SELECT 'posts' AS entity, {_DAY} AS day, CAST(post_id AS VARCHAR) AS key, post_id IS NULL AS null_key,
+    f.gold_rank, f.tag, s.snapshot_hour, s.source_file, s.pos, s.community_name, s.url, 0 AS subscribers
+  FROM silver_posts s JOIN feed_config f ON f.entity = 'posts' AND s.source = 'posts_' || f.tag
+  UNION ALL
+  SELECT 'communities', {_DAY}, community_name, false, f.gold_rank, f.tag, s.snapshot_hour, s.source_file, s.pos,
+    s.community_name, s.url, s.subscribers
+  FROM silver_communities s JOIN feed_config f ON f.entity = 'communities' AND s.source = 'communities_' || f.tag
+), g AS (
+  SELECT entity, day, key, count(*) AS n,
+    first(struct_pack(community_name, url, subscribers) ORDER BY gold_rank, snapshot_hour, source_file, pos) AS w
+  FROM r GROUP BY 1, 2, 3
+), t AS (
+  SELECT entity, day, list(tag ORDER BY gold_rank) AS tags_seen
+  FROM (SELECT DISTINCT entity, day, tag, gold_rank FROM r) GROUP BY 1, 2
+)
+SELECT g.entity, g.day, CAST(sum(n) AS BIGINT) AS rows_in, count(*) AS unique_keys,
+  CAST(sum(n) AS BIGINT) - count(*) AS duplicates_merged,
+  count(*) FILTER (WHERE {_KEPT} AND w.subscribers >= 0) AS rows_out,
+  count(*) - count(*) FILTER (WHERE {_KEPT} AND w.subscribers >= 0) AS dropped_by_rules,
+  any_value(t.tags_seen) AS tags_seen
+FROM g JOIN t ON t.entity = g.entity AND t.day = g.day GROUP BY 1, 2
+"""
+
+FEED_COVERAGE_SQL = f"""
+WITH present AS (
+  SELECT DISTINCT 'posts' AS entity, {_DAY} AS day, source FROM silver_posts
+  UNION SELECT DISTINCT 'communities', {_DAY}, source FROM silver_communities
+), days AS (SELECT DISTINCT entity, day FROM present),
+cfg AS (SELECT entity, tag, gold_rank FROM feed_config),
+grid AS (
+  SELECT d.entity, d.day, c.tag, c.gold_rank,
+    EXISTS (SELECT 1 FROM present p WHERE p.entity = d.entity AND p.day = d.day AND p.source = d.entity || '_' || c.tag) AS here
+  FROM days d JOIN cfg c ON c.entity = d.entity
+)
+SELECT entity, day,
+  coalesce(list(tag ORDER BY gold_rank) FILTER (WHERE here), []) AS present_tags,
+  coalesce(list(tag ORDER BY gold_rank) FILTER (WHERE NOT here), []) AS missing_tags,
+  count(*) FILTER (WHERE NOT here) = 0 AS complete
+FROM grid GROUP BY 1, 2
+"""

@@ -177,3 +177,80 @@ def community_features(spark: SparkSession, tables_dir: str, as_of: str = "2025-
         E.is_active(F.col("users_active_week"), threshold).alias("is_active_community"),
         whole_hours(parse_iso(F.col("published_date")), as_of_literal(as_of)).cast("double").alias("age_hours"),
     ).dropDuplicates(["source_file", "pos"])
+
+
+# DuckDB statements of the queries above, used to test them.
+_DAY = "CAST(snapshot_hour AT TIME ZONE 'UTC' AS DATE)"
+_VISIBLE = (
+    "regexp_matches(community_name, '[^\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}"
+    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]')"
+)
+
+COMMUNITY_POPULARITY_CHANGE_SQL = f"""
+WITH g AS (
+  SELECT community_name, instance, min(snapshot_hour) AS first_seen, max(snapshot_hour) AS last_seen,
+    arg_min(subscribers, (snapshot_hour, source_file, pos)) AS first_subscribers,
+    arg_max(subscribers, (snapshot_hour, source_file, pos)) AS last_subscribers,
+    count(DISTINCT source_file) AS n_snapshots
+  FROM silver_communities WHERE {_VISIBLE} AND subscribers >= 0 GROUP BY 1, 2
+)
+SELECT community_name, instance, first_seen, last_seen, first_subscribers, last_subscribers,
+  last_subscribers - first_subscribers AS change,
+  CASE WHEN first_subscribers <> 0 THEN (last_subscribers - first_subscribers) / first_subscribers END AS pct_change,
+  n_snapshots
+FROM g
+"""
+
+COMMUNITY_ACTIVITY_RANK_SQL = f"""
+WITH g AS (
+  SELECT {_DAY} AS day, community_name, instance, max(users_active_week) AS peak_active
+  FROM silver_communities GROUP BY 1, 2, 3
+)
+SELECT day, community_name, instance, peak_active,
+  CAST(dense_rank() OVER (PARTITION BY day ORDER BY peak_active DESC) AS INTEGER) AS dense_rank,
+  peak_active > 10 AS is_active
+FROM g
+"""
+
+CROSS_INSTANCE_COMMUNITIES_SQL = """
+SELECT community_name, count(DISTINCT instance) AS n_instances, list_sort(list(DISTINCT instance)) AS instances,
+  list_sort(list(DISTINCT url) FILTER (WHERE url <> '')) AS urls, max(subscribers) AS max_subscribers
+FROM silver_communities GROUP BY 1 HAVING count(DISTINCT instance) >= 2
+"""
+
+NEW_COMMUNITIES_BY_DAY_SQL = f"""
+SELECT community_name, instance, min({_DAY}) AS first_day,
+  arg_min(source, (snapshot_hour, source_file, pos)) AS first_source,
+  arg_min(created_date, (snapshot_hour, source_file, pos)) AS created_date
+FROM silver_communities GROUP BY 1, 2
+"""
+
+DORMANT_COMMUNITIES_SQL = """
+WITH e AS (SELECT max(snapshot_hour) AS end_hour FROM silver_communities),
+g AS (
+  SELECT community_name, instance, max(snapshot_hour) AS last_seen,
+    arg_max(subscribers, (snapshot_hour, source_file, pos)) AS last_subscribers
+  FROM silver_communities GROUP BY 1, 2
+)
+SELECT community_name, instance, last_seen,
+  CAST(floor(epoch(end_hour - last_seen) / 86400) AS BIGINT) AS days_absent, last_subscribers
+FROM g, e WHERE floor(epoch(end_hour - last_seen) / 86400) >= 14
+"""
+
+COMMUNITY_HISTORY_SCD_SQL = """
+WITH d AS (
+  SELECT DISTINCT community_name, instance, snapshot_hour, source_file, pos, title, description, is_nsfw
+  FROM silver_communities
+), l AS (
+  SELECT *, row_number() OVER w AS rn, lag(title) OVER w AS pt, lag(description) OVER w AS pd,
+    lag(is_nsfw) OVER w AS pn
+  FROM d WINDOW w AS (PARTITION BY community_name, instance ORDER BY snapshot_hour, source_file, pos)
+), s AS (
+  SELECT * FROM l
+  WHERE rn = 1 OR title IS DISTINCT FROM pt OR description IS DISTINCT FROM pd OR is_nsfw IS DISTINCT FROM pn
+)
+SELECT community_name, instance, snapshot_hour AS valid_from,
+  lead(snapshot_hour) OVER w2 AS valid_to, title, description, is_nsfw,
+  lead(snapshot_hour) OVER w2 IS NULL AND lead(rn) OVER w2 IS NULL AS is_current
+FROM s WINDOW w2 AS (PARTITION BY community_name, instance ORDER BY snapshot_hour, source_file, pos)
+"""

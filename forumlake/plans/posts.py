@@ -460,3 +460,201 @@ def silver_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("source_file", "pos", F.inline("d"))
         .distinct()
     )
+
+
+# DuckDB statements of the queries above, used to test them. ``silver_posts``
+# is the post silver table; times are UTC.
+_DAY = "CAST(snapshot_hour AT TIME ZONE 'UTC' AS DATE)"
+_VALID = "post_id IS NOT NULL AND post_id <> 0"
+_PUBLISHED = (
+    "CASE WHEN regexp_matches(published_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(published_date AS TIMESTAMPTZ) END"
+)
+
+LATEST_POST_STATE_SQL = f"""
+SELECT {_DAY} AS day, post_id,
+  arg_max(snapshot_hour, (snapshot_hour, processed_at, source_file, pos)) AS snapshot_hour,
+  arg_max(score, (snapshot_hour, processed_at, source_file, pos)) AS score,
+  arg_max(num_comments, (snapshot_hour, processed_at, source_file, pos)) AS num_comments,
+  arg_max(upvotes, (snapshot_hour, processed_at, source_file, pos)) AS upvotes,
+  arg_max(downvotes, (snapshot_hour, processed_at, source_file, pos)) AS downvotes,
+  arg_max(source, (snapshot_hour, processed_at, source_file, pos)) AS source,
+  arg_max(source_file, (snapshot_hour, processed_at, source_file, pos)) AS source_file,
+  count(*) AS n_rows
+FROM silver_posts GROUP BY 1, 2
+"""
+
+RANK_POSITION_BIAS_SQL = """
+SELECT source, pos, count(*) AS n_rows, avg(score) AS avg_score, avg(num_comments) AS avg_comments,
+  avg(CASE WHEN content_type = 'image' THEN 1.0 ELSE 0.0 END) AS image_share
+FROM silver_posts GROUP BY 1, 2
+"""
+
+CROSSPOST_URLS_SQL = f"""
+SELECT url, count(DISTINCT post_id) AS n_posts, list_sort(list(DISTINCT post_id)) AS post_ids,
+  list_sort(list(DISTINCT community_name)) AS communities
+FROM silver_posts WHERE {_VALID} AND url IS NOT NULL AND url <> ''
+GROUP BY url HAVING count(DISTINCT post_id) >= 2
+"""
+
+HOURLY_PUBLICATION_PROFILE_SQL = f"""
+WITH first AS (
+  SELECT post_id, arg_min(published_date, (snapshot_hour, source_file, pos)) AS published_date
+  FROM silver_posts WHERE {_VALID} GROUP BY post_id
+), t AS (SELECT {_PUBLISHED} AT TIME ZONE 'UTC' AS ts FROM first)
+SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_posts
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+INSTANCE_DAILY_SUMMARY_SQL = f"""
+WITH p AS (
+  SELECT split_part(source_file, '/', 1) AS host, {_DAY} AS day, count(DISTINCT source_file) AS post_snapshots,
+    count(*) AS post_rows, count(DISTINCT CASE WHEN {_VALID} THEN post_id END) AS distinct_posts
+  FROM silver_posts GROUP BY 1, 2
+), c AS (
+  SELECT split_part(source_file, '/', 1) AS host, {_DAY} AS day, count(DISTINCT source_file) AS community_snapshots,
+    count(*) AS community_rows, count(DISTINCT community_name) AS distinct_communities
+  FROM silver_communities GROUP BY 1, 2
+)
+SELECT coalesce(p.host, c.host) AS host, coalesce(p.day, c.day) AS day,
+  coalesce(post_snapshots, 0) AS post_snapshots, coalesce(community_snapshots, 0) AS community_snapshots,
+  coalesce(post_rows, 0) AS post_rows, coalesce(community_rows, 0) AS community_rows,
+  coalesce(distinct_posts, 0) AS distinct_posts, coalesce(distinct_communities, 0) AS distinct_communities
+FROM p FULL OUTER JOIN c ON p.host = c.host AND p.day = c.day
+"""
+
+COMMUNITY_DAILY_TREND_SQL = f"""
+WITH d AS (
+  SELECT community_name, {_DAY} AS day, count(*) AS sightings,
+    count(DISTINCT CASE WHEN {_VALID} THEN post_id END) AS distinct_posts,
+    count(DISTINCT source) AS feeds, min(pos) AS best_pos
+  FROM silver_posts GROUP BY 1, 2
+)
+SELECT d.community_name, d.day, d.sightings, d.distinct_posts, d.feeds, d.best_pos,
+  d.distinct_posts - coalesce(p.distinct_posts, 0) AS change_vs_prev_day
+FROM d LEFT JOIN d p ON p.community_name = d.community_name AND p.day = d.day - INTERVAL 1 DAY
+"""
+
+TOP_POSTS_DAILY_SQL = f"""
+WITH per AS (
+  SELECT {_DAY} AS day, post_id, max(score) AS max_score, count(DISTINCT source) AS n_feeds,
+    arg_min(community_name, (-score, snapshot_hour, source_file, pos)) AS community_name
+  FROM silver_posts WHERE {_VALID} GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY max_score DESC, post_id) AS rank FROM per
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, post_id, max_score, n_feeds, community_name FROM r WHERE rank <= 10
+"""
+
+POST_LIFECYCLE_SQL = f"""
+SELECT post_id, min(snapshot_hour) AS first_seen, max(snapshot_hour) AS last_seen,
+  CAST(trunc(epoch(max(snapshot_hour) - min(snapshot_hour)) / 3600) AS BIGINT) AS hours_visible,
+  count(DISTINCT source_file) AS n_snapshots, list_sort(list(DISTINCT source)) AS feeds,
+  max(score) AS max_score, max(num_comments) AS max_comments, count(DISTINCT {_DAY}) AS days_seen
+FROM silver_posts WHERE {_VALID} GROUP BY post_id
+"""
+
+TIME_TO_HOT_SQL = f"""
+WITH f AS (
+  SELECT post_id, min(snapshot_hour) AS first_hot,
+    arg_min(published_date, (snapshot_hour, source_file, pos)) AS published_date
+  FROM silver_posts WHERE {_VALID} AND source = 'posts_hot' GROUP BY post_id
+), t AS (SELECT post_id, first_hot, {_PUBLISHED} AS published FROM f)
+SELECT post_id, first_hot, published,
+  CAST(trunc(epoch(first_hot - published) / 3600) AS BIGINT) AS hours_to_hot
+FROM t
+"""
+
+SCORE_VELOCITY_SQL = f"""
+WITH h AS (
+  SELECT post_id, snapshot_hour, max(score) AS score FROM silver_posts WHERE {_VALID} GROUP BY 1, 2
+), l AS (
+  SELECT *, lag(snapshot_hour) OVER w AS prev_hour, lag(score) OVER w AS prev_score
+  FROM h WINDOW w AS (PARTITION BY post_id ORDER BY snapshot_hour)
+)
+SELECT post_id, snapshot_hour, prev_hour, score, prev_score,
+  (score - prev_score) / (epoch(snapshot_hour - prev_hour) / 3600.0) AS score_per_hour
+FROM l WHERE prev_hour IS NOT NULL
+"""
+
+CREATOR_LEADERBOARD_SQL = f"""
+WITH peak AS (
+  SELECT post_id, max(score) AS peak,
+    arg_min(creator_id, (-score, snapshot_hour, source_file, pos)) AS creator_id,
+    arg_min(community_name, (-score, snapshot_hour, source_file, pos)) AS community_name
+  FROM silver_posts WHERE {_VALID} GROUP BY post_id
+), per AS (
+  SELECT creator_id, count(*) AS n_posts, sum(peak) AS total_peak_score,
+    count(DISTINCT community_name) AS n_communities FROM peak GROUP BY creator_id
+), r AS (SELECT *, row_number() OVER (ORDER BY total_peak_score DESC, creator_id) AS rank FROM per)
+SELECT CAST(rank AS INTEGER) AS rank, creator_id, n_posts, CAST(total_peak_score AS BIGINT) AS total_peak_score,
+  n_communities FROM r WHERE rank <= 100
+"""
+
+CONTENT_TYPE_MIX_SQL = f"""
+WITH g AS (SELECT {_DAY} AS day, source, content_type, count(*) AS n_rows FROM silver_posts GROUP BY 1, 2, 3)
+SELECT day, source, content_type, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY day, source) AS share FROM g
+"""
+
+IDLESS_POSTS_REPORT_SQL = f"""
+SELECT {_DAY} AS day, count(*) AS n_rows, count(*) FILTER (WHERE post_id = 0) AS zero_id_rows,
+  count(*) FILTER (WHERE post_id IS NULL) AS null_id_rows,
+  (count(*) FILTER (WHERE post_id = 0) + count(*) FILTER (WHERE post_id IS NULL)) / count(*) AS idless_share,
+  count(DISTINCT CASE WHEN post_id = 0 THEN title END) AS zero_id_titles
+FROM silver_posts GROUP BY 1
+"""
+
+NSFW_SHARE_BY_COMMUNITY_SQL = f"""
+WITH p AS (
+  SELECT community_name, post_id, bool_or(is_nsfw) AS nsfw FROM silver_posts WHERE {_VALID} GROUP BY 1, 2
+)
+SELECT community_name, count(*) AS n_posts, count(*) FILTER (WHERE nsfw) AS nsfw_posts,
+  count(*) FILTER (WHERE nsfw) / count(*) AS share
+FROM p GROUP BY 1
+"""
+
+POST_CURRENT_STATE_SQL = f"""
+SELECT post_id, min(snapshot_hour) AS first_seen,
+  arg_max(snapshot_hour, (snapshot_hour, processed_at, source_file, pos)) AS last_seen,
+  count(DISTINCT {_DAY}) AS days_seen,
+  arg_max(title, (snapshot_hour, processed_at, source_file, pos)) AS title,
+  arg_max(score, (snapshot_hour, processed_at, source_file, pos)) AS score,
+  arg_max(num_comments, (snapshot_hour, processed_at, source_file, pos)) AS num_comments,
+  arg_max(community_name, (snapshot_hour, processed_at, source_file, pos)) AS community_name
+FROM silver_posts WHERE {_VALID} GROUP BY post_id
+"""
+
+FEED_PAIR_JACCARD_SQL = f"""
+WITH s AS (SELECT DISTINCT {_DAY} AS day, source, post_id FROM silver_posts WHERE {_VALID}),
+n AS (SELECT day, source, count(*) AS n FROM s GROUP BY 1, 2),
+b AS (
+  SELECT a.day, a.source AS source_a, c.source AS source_b, count(*) AS n_both
+  FROM s a JOIN s c ON a.day = c.day AND a.post_id = c.post_id AND a.source < c.source GROUP BY 1, 2, 3
+)
+SELECT x.day, x.source AS source_a, y.source AS source_b, coalesce(b.n_both, 0) AS n_both,
+  x.n + y.n - coalesce(b.n_both, 0) AS n_either,
+  coalesce(b.n_both, 0) / (x.n + y.n - coalesce(b.n_both, 0)) AS jaccard
+FROM n x JOIN n y ON x.day = y.day AND x.source < y.source
+LEFT JOIN b ON b.day = x.day AND b.source_a = x.source AND b.source_b = y.source
+"""
+
+COMMUNITY_WEEKLY_WINDOW_SQL = f"""
+WITH r AS (SELECT community_name, {_DAY} AS day, post_id FROM silver_posts),
+d AS (SELECT DISTINCT community_name, day FROM r)
+SELECT d.community_name, d.day,
+  count(DISTINCT CASE WHEN r.post_id IS NOT NULL AND r.post_id <> 0 THEN r.post_id END) AS posts_7d,
+  count(*) AS sightings_7d, count(DISTINCT r.day) AS active_days_7d
+FROM d JOIN r ON r.community_name = d.community_name AND r.day BETWEEN d.day - INTERVAL 6 DAY AND d.day
+GROUP BY 1, 2
+"""
+
+TRENDING_TERMS_WEEKLY_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT CAST(date_trunc('week', {_DAY}) AS DATE) AS week_start, post_id,
+    unnest(regexp_split_to_array(lower(title), '[^\\p{{L}}\\p{{N}}]+')) AS term
+  FROM silver_posts WHERE {_VALID}
+), c AS (
+  SELECT week_start, term, count(*) AS n_posts FROM t WHERE length(term) >= 3 GROUP BY 1, 2
+), r AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY n_posts DESC, term) AS rank FROM c)
+SELECT week_start, CAST(rank AS INTEGER) AS rank, term, n_posts FROM r WHERE rank <= 20
+"""

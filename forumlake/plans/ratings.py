@@ -224,3 +224,49 @@ def recommendation_accuracy(spark: SparkSession, tables_dir: str, threshold: flo
         F.try_divide(F.col("true_likes"), F.col("true_likes") + F.col("false_likes")).alias("precision"),
         F.try_divide(F.col("true_likes") + F.col("true_dislikes"), n).alias("accuracy"),
     )
+
+
+# DuckDB statements of the queries above, used to test them.
+LATEST_RATINGS_SQL = """
+SELECT rater_id, community_name, instance,
+  arg_max(rating_id, (rated_at, rating_id)) AS rating_id, arg_max(liked, (rated_at, rating_id)) AS liked,
+  max(rated_at) AS rated_at, count(DISTINCT rating_id) AS n_ratings, bool_or(liked) AND bool_or(NOT liked) AS changed_mind
+FROM community_ratings GROUP BY 1, 2, 3
+"""
+
+RATING_READINESS_SQL = f"""
+WITH l AS ({LATEST_RATINGS_SQL}),
+g AS (SELECT rater_id, count(*) AS n_rated, count(*) FILTER (WHERE liked) AS n_liked FROM l GROUP BY 1)
+SELECT rater_id, n_rated, n_liked,
+  CASE WHEN n_rated < 30 THEN 'none' WHEN n_rated < 50 THEN 'cold_start' ELSE 'warm_start' END AS mode,
+  CASE WHEN n_rated < 30 THEN 30 - n_rated ELSE 0 END AS still_needed
+FROM g
+"""
+
+LIKE_RATE_BY_COMMUNITY_SQL = f"""
+WITH l AS ({LATEST_RATINGS_SQL})
+SELECT community_name, instance, count(DISTINCT rater_id) AS n_raters, count(*) FILTER (WHERE liked) AS n_likes,
+  count(*) FILTER (WHERE liked) / count(DISTINCT rater_id) AS like_rate
+FROM l GROUP BY 1, 2
+"""
+
+PREFERENCE_EVOLUTION_SQL = """
+WITH s AS (SELECT DISTINCT rating_id, rater_id, liked, rated_at FROM community_ratings),
+w AS (
+  SELECT rater_id, CAST(date_trunc('week', CAST(rated_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week_start,
+    count(*) AS n_ratings, count(*) FILTER (WHERE liked) AS n_liked
+  FROM s GROUP BY 1, 2
+)
+SELECT rater_id, week_start, n_ratings, n_liked, n_liked / n_ratings AS like_ratio,
+  CAST(sum(n_ratings) OVER (PARTITION BY rater_id ORDER BY week_start) AS BIGINT) AS cumulative_ratings
+FROM w
+"""
+
+RATING_COVERAGE_SQL = """
+WITH p AS (SELECT DISTINCT community_name, instance FROM community_ratings),
+k AS (SELECT DISTINCT community_name, instance FROM silver_communities)
+SELECT p.instance, count(*) AS n_pairs, count(k.community_name) AS n_known,
+  count(*) - count(k.community_name) AS n_unknown, count(k.community_name) / count(*) AS known_share
+FROM p LEFT JOIN k ON k.community_name = p.community_name AND k.instance = p.instance
+GROUP BY 1
+"""
