@@ -103,6 +103,7 @@ def write_silver(
     threshold: int = 10,
     keep_text_posts: bool = False,
     extra_touched: list[tuple] = (),
+    full_rebuild: bool = False,
 ) -> None:
     """Build silver for ``files`` and write it under ``<lake_root>/silver/<entity>``.
 
@@ -115,6 +116,10 @@ def write_silver(
     try:
         rows = silver_rows(flat_views(classified, entity), entity, as_of, run_id, threshold, keep_text_posts)
         rows = rows.withColumns(lake.hour_partition_columns())
+        if full_rebuild:
+            lake.replace_all(rows, f"{lake_root}/silver/{entity}", SILVER_PARTITIONS)
+            _write_quarantine(classified, lake_root, entity, run_id)
+            return
         touched = [
             tuple(r)
             for r in classified.select(F.col("tag"), *lake.hour_partition_columns().values())
@@ -123,13 +128,7 @@ def write_silver(
         ]
         touched = touched + [tuple(t) for t in extra_touched]
         lake.write_partitions(rows, f"{lake_root}/silver/{entity}", SILVER_PARTITIONS, touched)
-        quarantined = classified.where(F.col("status") != B.USED).select(
-            "file_key", "entity", "tag", "snapshot_hour", "written_at",
-            F.col("status").alias("reason"), "payload",
-        )
-        # Quarantine is a per-run log beside the lake: a rerun of the same run
-        # id replaces its own folder and nothing else.
-        quarantined.coalesce(1).write.mode("overwrite").parquet(quarantine_path(lake_root, entity, run_id))
+        _write_quarantine(classified, lake_root, entity, run_id)
     finally:
         classified.unpersist()
 
@@ -138,6 +137,17 @@ def read_silver(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
     return lake.read_partitioned(spark, f"{lake_root}/silver/{entity}", silver_schema(entity))
 
 
+def _write_quarantine(classified: DataFrame, lake_root: str, entity: str, run_id: str) -> None:
+    """Unusable files with reason and payload, as a per-run log beside the lake.
+
+    A rerun of the same run id replaces its own folder and nothing else.
+    """
+    quarantined = classified.where(F.col("status") != B.USED).select(
+        "file_key", "entity", "tag", "snapshot_hour", "written_at", F.col("status").alias("reason"), "payload",
+    )
+    quarantined.write.mode("overwrite").parquet(quarantine_path(lake_root, entity, run_id))
+
+
 def quarantine_path(lake_root: str, entity: str, run_id: str) -> str:
     safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in run_id)
     return f"{lake_root}/quarantine/{entity}/run={safe}"
@@ -159,7 +169,7 @@ def _silver_job(spark: SparkSession, tables_dir: str, entity: str, lake_root: st
     prepare(spark)
     root = lake_root or new_work_dir(spark, "lake")
     files = read_table(spark, tables_dir, "snapshot_files")
-    write_silver(files, entity, root, as_of, run_id)
+    write_silver(files, entity, root, as_of, run_id, full_rebuild=True)
     cols = [n for n, _ in C.silver_columns(entity)]
     return read_silver(spark, root, entity).select(*cols)
 

@@ -34,6 +34,21 @@ def leaf_path(root: str, names: list[str], values: Iterable) -> str:
     return root.rstrip("/") + "/" + "/".join(f"{n}={v}" for n, v in zip(names, values))
 
 
+def replace_all(df: DataFrame, root: str, partition_by: list[str]) -> None:
+    """Replace everything under ``root`` with ``df`` in one job (a full rebuild).
+
+    Partitions without rows simply no longer exist; readers use the fixed
+    schema, so they read as empty.
+    """
+    (
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*partition_by)
+        .parquet(root)
+    )
+
+
 def write_partitions(
     df: DataFrame,
     root: str,
