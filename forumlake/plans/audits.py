@@ -502,3 +502,55 @@ SELECT entity, day,
   count(*) FILTER (WHERE NOT here) = 0 AS complete
 FROM grid GROUP BY 1, 2
 """
+
+SNAPSHOT_CHANGE_DETECTION_SQL = """
+WITH s AS (
+  SELECT source_file, split_part(source_file, '/', 1) AS host, min(source) AS source,
+    min(snapshot_hour) AS snapshot_hour
+  FROM silver_posts GROUP BY 1
+), c AS (
+  SELECT source_file, list(struct_pack(post_id, score, num_comments) ORDER BY pos, post_id, score, num_comments) AS content
+  FROM (SELECT DISTINCT source_file, pos, post_id, score, num_comments FROM silver_posts) GROUP BY 1
+), l AS (
+  SELECT s.*, c.content, lag(s.source_file) OVER w AS prev_file, lag(c.content) OVER w AS prev_content
+  FROM s JOIN c USING (source_file) WINDOW w AS (PARTITION BY host, source ORDER BY snapshot_hour, source_file)
+), ids AS (SELECT DISTINCT source_file, post_id FROM silver_posts WHERE post_id IS NOT NULL),
+n AS (
+  SELECT l.source_file, count(i.post_id) AS new_posts FROM l JOIN ids i ON i.source_file = l.source_file
+  WHERE NOT EXISTS (SELECT 1 FROM ids j WHERE j.source_file = l.prev_file AND j.post_id = i.post_id)
+  GROUP BY 1
+)
+SELECT l.source_file, host, source, snapshot_hour, prev_file AS previous_file,
+  prev_file IS NULL OR content IS DISTINCT FROM prev_content AS changed, coalesce(n.new_posts, 0) AS new_posts
+FROM l LEFT JOIN n USING (source_file)
+"""
+
+_POST_CONTEXT = """
+  WITH p AS (
+    SELECT DISTINCT source_file, pos, post_id, community_name, snapshot_hour, engagement_ratio, comment_density,
+      split_part(source_file, '/', 1) AS host
+    FROM silver_posts
+  ), m AS (
+    SELECT p.source_file, p.pos,
+      arg_max(struct_pack(subscribers := c.subscribers, uaw := c.users_active_week, t := c.snapshot_hour),
+              (c.snapshot_hour, c.source_file, c.pos)) AS w
+    FROM p JOIN silver_communities c
+      ON c.community_name = p.community_name AND c.instance = p.host AND c.snapshot_hour <= p.snapshot_hour
+    GROUP BY 1, 2
+  )
+  SELECT p.*, m.w.subscribers AS subscribers, m.w.uaw AS users_active_week, m.w.t AS community_snapshot
+  FROM p LEFT JOIN m USING (source_file, pos)
+"""
+
+POST_COMMUNITY_CONTEXT_SQL = f"""
+SELECT source_file, pos, post_id, community_name, subscribers, users_active_week, community_snapshot
+FROM ({_POST_CONTEXT})
+"""
+
+ENGAGEMENT_BY_COMMUNITY_SIZE_SQL = f"""
+SELECT CAST(CASE WHEN subscribers IS NULL OR subscribers < 0 THEN -1 WHEN subscribers = 0 THEN 0
+            ELSE length(CAST(subscribers AS VARCHAR)) - 1 END AS INTEGER) AS size_class,
+  count(*) AS n_rows, count(DISTINCT CASE WHEN {_VALID} THEN post_id END) AS distinct_posts,
+  avg(engagement_ratio) AS avg_engagement_ratio, avg(comment_density) AS avg_comment_density
+FROM ({_POST_CONTEXT}) GROUP BY 1
+"""

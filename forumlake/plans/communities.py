@@ -254,3 +254,12 @@ SELECT community_name, instance, snapshot_hour AS valid_from,
   lead(snapshot_hour) OVER w2 IS NULL AND lead(rn) OVER w2 IS NULL AS is_current
 FROM s WINDOW w2 AS (PARTITION BY community_name, instance ORDER BY snapshot_hour, source_file, pos)
 """
+
+COMMUNITY_FEATURES_SQL = """
+SELECT DISTINCT source_file, pos, CAST(length(coalesce(description, '')) AS BIGINT) AS description_length,
+  coalesce(users_active_week, 0) > 10 AS is_active_community,
+  CAST(trunc(epoch(TIMESTAMPTZ '2025-04-01 00:00:00+00' -
+    CASE WHEN regexp_matches(published_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(published_date AS TIMESTAMPTZ) END) / 3600) AS DOUBLE) AS age_hours
+FROM silver_communities
+"""

@@ -658,3 +658,39 @@ WITH t AS (
 ), r AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY n_posts DESC, term) AS rank FROM c)
 SELECT week_start, CAST(rank AS INTEGER) AS rank, term, n_posts FROM r WHERE rank <= 20
 """
+
+FEED_FRESHNESS_SQL = f"""
+WITH a AS (
+  SELECT source_file, source, snapshot_hour, epoch(snapshot_hour - {_PUBLISHED}) / 3600.0 AS age FROM silver_posts
+)
+SELECT source_file, min(source) AS source, min(snapshot_hour) AS snapshot_hour, count(age) AS n_parsed,
+  min(age) AS newest_age_hours, quantile_disc(age, 0.5) AS median_age_hours
+FROM a GROUP BY 1
+"""
+
+RISING_POSTS_SQL = f"""
+WITH h AS (
+  SELECT split_part(source_file, '/', 1) AS host, source_file, snapshot_hour, post_id, pos
+  FROM silver_posts WHERE source = 'posts_hot' AND {_VALID}
+), s AS (SELECT DISTINCT host, source_file, snapshot_hour FROM h),
+l AS (
+  SELECT source_file, lag(source_file) OVER (PARTITION BY host ORDER BY snapshot_hour, source_file) AS previous_file
+  FROM s
+), p AS (SELECT source_file, post_id, min(pos) AS position FROM h GROUP BY 1, 2)
+SELECT c.source_file, l.previous_file, c.post_id, c.position, q.position AS previous_position,
+  q.position - c.position AS climb
+FROM p c JOIN l ON l.source_file = c.source_file
+JOIN p q ON q.source_file = l.previous_file AND q.post_id = c.post_id
+WHERE q.position - c.position >= 10
+"""
+
+POST_ENGAGEMENT_FEATURES_SQL = """
+SELECT DISTINCT source_file, pos,
+  CASE WHEN coalesce(upvotes, 0) + coalesce(downvotes, 0) = 0 THEN 0.5
+       ELSE coalesce(upvotes, 0) / (coalesce(upvotes, 0) + coalesce(downvotes, 0)) END AS engagement_ratio,
+  coalesce(num_comments, 0) / greatest(coalesce(score, 0), 1) AS comment_density,
+  CASE WHEN url IS NULL OR url = '' THEN 'text'
+       WHEN regexp_matches(url, '\\.(jpg|jpeg|png|gif|webp)\\z') THEN 'image' ELSE 'link' END AS content_type,
+  CAST(length(coalesce(body, '')) AS BIGINT) AS body_length
+FROM silver_posts
+"""
