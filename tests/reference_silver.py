@@ -189,3 +189,68 @@ def silver_communities(files, as_of, run_id, threshold=10):
             )
             rows.append(r)
     return rows
+
+
+POST_FIELDS = {
+    "post_id": ("post", "id", "id"), "body": ("post", "body", "text"), "url": ("post", "url", "text"),
+    "community_id": ("community", "id", "id"), "creator_id": ("creator", "id", "id"),
+    "score": ("counts", "score", "int"), "num_comments": ("counts", "comments", "int"),
+    "upvotes": ("counts", "upvotes", "int"), "downvotes": ("counts", "downvotes", "int"),
+    "is_nsfw": ("post", "nsfw", "flag"), "featured_community": ("post", "featured_community", "flag"),
+    "featured_local": ("post", "featured_local", "flag"),
+}
+COMMUNITY_FIELDS = {
+    "subscribers": ("counts", "subscribers", "int"), "posts_count": ("counts", "posts", "int"),
+    "comments_count": ("counts", "comments", "int"), "users_active_week": ("counts", "users_active_week", "int"),
+    "is_nsfw": ("community", "nsfw", "flag"), "icon": ("community", "icon", "text"),
+    "banner": ("community", "banner", "text"),
+}
+
+
+def _is_null(view, obj, key, kind):
+    o = get(view, obj)
+    o = o if isinstance(o, dict) else {}
+    v = o.get(key, MISSING)
+    if kind == "text":
+        return v is MISSING or v is None
+    if v is MISSING:
+        return False
+    if kind == "flag":
+        return not isinstance(v, bool)
+    return isinstance(v, bool) or not isinstance(v, int)
+
+
+def file_accounting(files, entity, as_of="2025-04-01T00:00:00Z"):
+    """Per used file: views_in, valid_views, duplicates_in_file, kept_views, rows_out, and null counts."""
+    build = silver_posts if entity == "posts" else silver_communities
+    out_rows = {}
+    for r in build(files, as_of, "r"):
+        out_rows[r["source_file"]] = out_rows.get(r["source_file"], 0) + 1
+    result = {}
+    for key, listing, host, tag, hour in chosen_files(files, entity):
+        if entity == "posts":
+            valid = [v for v in listing
+                     if isinstance(get(v, "post"), dict) and get(v, "post")
+                     and isinstance(get(v, "community"), dict) and get(v, "community")]
+            keys = {as_int(get(get(v, "post"), "id"), 0) for v in valid}
+            kept = valid
+            fields = POST_FIELDS
+        else:
+            named = [v for v in listing
+                     if isinstance(get(v, "community"), dict) and as_text(get(get(v, "community"), "name"))]
+            keys = set()
+            kept = []
+            for v in named:
+                n = as_text(get(get(v, "community"), "name"))
+                if n not in keys:
+                    keys.add(n)
+                    kept.append(v)
+            valid = named
+            fields = COMMUNITY_FIELDS
+        nulls = {f: sum(_is_null(v, *spec) for v in kept) for f, spec in fields.items()}
+        result[key] = {
+            "views_in": len(listing), "valid_views": len(valid), "duplicates_in_file": len(valid) - len(keys),
+            "kept_views": len(kept), "rows_out": out_rows.get(key, 0),
+            "nulls": {f: n for f, n in nulls.items() if n > 0}, "row_count": len(kept),
+        }
+    return result

@@ -193,3 +193,31 @@ def test_like_predictor_beats_rater_baseline(spark, sf01):
     auc = _auc([(r["p_like"], r["liked"]) for r in preds])
     assert auc >= 0.70
     assert all(0.0 <= r["p_like"] <= 1.0 for r in preds)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_row_accounting_and_null_profile_match_python(spark, request, which):
+    d = request.getfixturevalue(which)
+    files = _files(spark, d)
+    acc = {r["file_key"]: r for r in bronze_reports.snapshot_row_accounting(spark, d).collect()}
+    nulls = defaultdict(dict)
+    for r in bronze_reports.null_profile(spark, d).collect():
+        nulls[r["file_key"]][r["column_name"]] = (r["null_count"], r["row_count"], r["null_rate"])
+    for entity in ("posts", "communities"):
+        want = ref.file_accounting(files, entity)
+        for key, w in want.items():
+            a = acc[key]
+            for f in ("views_in", "valid_views", "duplicates_in_file", "kept_views", "rows_out"):
+                assert a[f] == w[f], (key, f, a[f], w[f])
+            assert a["dropped_by_rules"] == w["kept_views"] - w["rows_out"]
+            got_nulls = {c: v[0] for c, v in nulls.get(key, {}).items()}
+            assert got_nulls == w["nulls"], key
+            for c, (n, rows, rate) in nulls.get(key, {}).items():
+                assert rows == w["row_count"]
+                assert rate == float(round_half_up(n / rows))
+
+
+def round_half_up(x):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return Decimal(repr(x)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)
