@@ -83,6 +83,62 @@ def classify_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+PARTITION = ["host", "entity", "tag", "snapshot_hour"]
+# Most contested snapshot partitions whose decisions are broadcast; beyond
+# this the file choice falls back to one window over all files.
+MAX_CONTESTED_PARTITIONS = 200_000
+
+
+def _status_alone(parseable: Column, listing: Column) -> Column:
+    """Status of the only file of its partition."""
+    return (
+        F.when(~parseable, F.lit(UNPARSABLE))
+        .when(listing.isNull(), F.lit(NO_LISTING))
+        .otherwise(F.lit(USED))
+    )
+
+
+def classify_snapshot_files(files: DataFrame, entity: str | None = None,
+                            max_contested: int = MAX_CONTESTED_PARTITIONS) -> DataFrame:
+    """Parse snapshot files and give each a ``status``, shuffling as little as possible.
+
+    Nearly every (host, entity, tag, hour) partition holds a single file,
+    which is used if it parses and has a listing; that needs no shuffle. A
+    key-only pass (no payloads read) finds the partitions holding several
+    files. When they are at most ``max_contested``, only their files are
+    parsed and ranked (a shuffle of those files alone), and the decisions are
+    broadcast to the single narrow pass over all files. Beyond the limit, one
+    window ranks every file instead.
+    """
+    spark = files.sparkSession
+    keyed = with_key_parts(files)
+    if entity is not None:
+        keyed = keyed.where(F.col("entity") == entity)
+    counts = keyed.select(*PARTITION).groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("_n"))
+    contested = counts.where(F.col("_n") > 1).select(*PARTITION)
+    n_contested = contested.count()
+    source_cols = files.columns
+    if n_contested > max_contested:
+        return classify_files(parse_payloads(keyed.select(*source_cols)))
+    parsed = parse_payloads(keyed.select(*source_cols))
+    listing = listing_of(F.col("doc"), F.col("entity"))
+    alone = _status_alone(F.col("parseable"), listing)
+    if n_contested == 0:
+        status = alone
+        out = parsed.withColumn("status", status)
+    else:
+        parts = spark.createDataFrame(contested.collect(), contested.schema)
+        crowded = keyed.join(F.broadcast(parts), PARTITION, "left_semi").select(*source_cols)
+        decided = classify_files(parse_payloads(crowded)).select(
+            "file_key", F.col("status").alias("_decided")
+        )
+        # ``decided`` holds only files of the contested partitions (bounded above).
+        out = parsed.join(F.broadcast(decided), "file_key", "left").withColumn(
+            "status", F.coalesce(F.col("_decided"), alone)
+        ).drop("_decided")
+    return out.withColumn("listing", F.when(F.col("status") == USED, listing))
+
+
 def explode_views(used: DataFrame) -> DataFrame:
     """One row per element of ``listing``: ``pos`` (0-based) and ``view``."""
     return used.select("*", F.posexplode("listing").alias("pos", "view")).drop("listing")

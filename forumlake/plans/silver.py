@@ -28,8 +28,7 @@ _KEEP = ["file_key", "host", "tag", "snapshot_hour", "pos"]
 
 def classified_files(files: DataFrame, entity: str) -> DataFrame:
     """Snapshot files of one entity with parse results and a usage ``status``."""
-    parsed = B.parse_payloads(files).where(F.col("entity") == entity)
-    return B.classify_files(parsed)
+    return B.classify_snapshot_files(files, entity)
 
 
 def flat_views(classified: DataFrame, entity: str) -> DataFrame:

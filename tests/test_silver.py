@@ -78,3 +78,19 @@ def test_silver_job_rerun_replaces_and_empties(spark, sf001, tmp_path):
     assert [f.name for f in after.schema.fields][: len(C.SILVER_POSTS)] == [n for n, _ in C.SILVER_POSTS]
     silver.write_silver(files, "posts", root, AS_OF, RUN)
     assert silver.read_silver(spark, root, "posts").count() == n_before
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_file_choice_paths_agree(spark, request, which):
+    """Broadcast decisions for contested partitions equal the all-files window."""
+    from forumlake.operators import bronze as B
+
+    d = request.getfixturevalue(which)
+    prepare(spark)
+    files = read_table(spark, d, "snapshot_files")
+    fast = B.classify_snapshot_files(files).select("file_key", "status")
+    window = B.classify_snapshot_files(files, max_contested=-1).select("file_key", "status")
+    assert fast.exceptAll(window).count() == 0 and window.exceptAll(fast).count() == 0
+    one_each = files.dropDuplicates(["file_key"]).where(~F.col("file_key").contains("data-1"))
+    alone = B.classify_snapshot_files(one_each).select("file_key", "status")
+    assert alone.where(F.col("status") == B.SUPERSEDED).count() == 0
