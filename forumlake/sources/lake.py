@@ -34,6 +34,24 @@ def leaf_path(root: str, names: list[str], values: Iterable) -> str:
     return root.rstrip("/") + "/" + "/".join(f"{n}={v}" for n, v in zip(names, values))
 
 
+# Upper bound on rows per output file, so a large partition is split into files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Cluster rows by output partition across ``spark.sql.shuffle.partitions`` tasks.
+
+    Every output partition is then written by exactly one task (one file, or
+    several past MAX_RECORDS_PER_FILE), and partitions are written in
+    parallel. Output partitions are time slices (feed-hours, days) whose size
+    is bounded by the fetch volume per unit of time, so hashing them does not
+    concentrate a hot key in one task. An explicit task count keeps adaptive
+    execution from collapsing a many-partition write into one serial task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *partition_by)
+
+
 def replace_all(df: DataFrame, root: str, partition_by: list[str]) -> None:
     """Replace everything under ``root`` with ``df`` in one job (a full rebuild).
 
@@ -41,8 +59,9 @@ def replace_all(df: DataFrame, root: str, partition_by: list[str]) -> None:
     schema, so they read as empty.
     """
     (
-        df.hint("rebalance", *partition_by)
+        by_partition(df, partition_by)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
         .parquet(root)
@@ -63,12 +82,10 @@ def write_partitions(
     """
     spark = df.sparkSession
     obs = Observation(f"partitions_{abs(hash(root)) % 10**8}")
-    # Rebalance on the partition columns: each task then writes few
-    # partitions (no small-file explosion) while AQE splits a hot partition.
-    balanced = df.hint("rebalance", *partition_by)
-    observed = balanced.observe(obs, F.collect_set(F.struct(*partition_by)).alias("parts"))
+    observed = by_partition(df, partition_by).observe(obs, F.collect_set(F.struct(*partition_by)).alias("parts"))
     (
         observed.write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(root)
