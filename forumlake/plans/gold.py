@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake import contracts as C
-from forumlake.operators.merge import merge_entity, ranked_feed_rows
+from forumlake.operators.merge import feed_ranks, merge_entity, ranked_feed_rows
 from forumlake.session import new_work_dir, prepare, read_table
 from forumlake.sources import lake
 
@@ -23,7 +23,9 @@ GOLD_PARTITIONS = ["year", "month", "day"]
 
 def gold_rows(silver: DataFrame, feed_config: DataFrame, entity: str, run_id: str = DEFAULT_RUN_ID,
               apply_gold_rules: bool = True) -> DataFrame:
-    return merge_entity(ranked_feed_rows(silver, feed_config, entity), entity, run_id, apply_gold_rules)
+    ranks = feed_ranks(feed_config, entity)
+    return merge_entity(ranked_feed_rows(silver, feed_config, entity), entity, run_id, apply_gold_rules,
+                        ranks=ranks)
 
 
 def _to_partitions(gold: DataFrame) -> DataFrame:

@@ -28,3 +28,20 @@ def test_sources_sum_to_rows_read(spark, sf01):
     merged = merge_entity(ranked, "posts", "r", apply_gold_rules=False)
     total = merged.agg(F.sum(F.size("sources"))).first()[0]
     assert total == ranked.count()
+
+
+def test_count_based_sources_equal_ordered_sightings(spark, odd):
+    from pyspark.sql import functions as F
+
+    from forumlake.operators.merge import feed_ranks, merge_entity, ranked_feed_rows
+    from forumlake.session import read_table
+
+    for entity in ("posts", "communities"):
+        silver = read_table(spark, odd, f"silver_{entity}")
+        feeds = read_table(spark, odd, "feed_config")
+        ranked = ranked_feed_rows(silver, feeds, entity)
+        fast = merge_entity(ranked, entity, "r", ranks=feed_ranks(feeds, entity))
+        slow = merge_entity(ranked, entity, "r")
+        cmp = [F.col(c) for c in fast.columns if c != "sources"] + [F.array_join("sources", ",")]
+        assert fast.select(*cmp).exceptAll(slow.select(*cmp)).count() == 0
+        assert slow.select(*cmp).exceptAll(fast.select(*cmp)).count() == 0
