@@ -694,3 +694,36 @@ SELECT DISTINCT source_file, pos,
   CAST(length(coalesce(body, '')) AS BIGINT) AS body_length
 FROM silver_posts
 """
+
+
+STATE_BUCKETS = 64
+
+
+def upsert_current_state(rows: DataFrame, table_root: str, buckets: int = STATE_BUCKETS) -> None:
+    """Upsert a batch of post sightings into the current-state table at ``table_root``.
+
+    The table is partitioned by a hash bucket of ``post_id``; only buckets
+    the batch touches are read, merged and rewritten, so a daily upsert costs
+    the day's posts, not the whole history. Replaying a batch changes nothing.
+    """
+    spark = rows.sparkSession
+    bucket = F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int")
+    batch = post_current_state_table(rows).withColumn("bucket", bucket)
+    touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    try:
+        existing = spark.read.parquet(table_root).where(F.col("bucket").isin(touched)).drop("bucket")
+    except Exception:
+        existing = None
+    merged = batch.drop("bucket") if existing is None else post_current_state_table(
+        rows.limit(0), existing.unionByName(batch.drop("bucket"))
+    )
+    merged = merged.withColumn("bucket", bucket).checkpoint()
+    from forumlake.sources import lake
+
+    lake.write_partitions(merged, table_root, ["bucket"], [(b,) for b in touched])
+
+
+def read_current_state(spark: SparkSession, table_root: str) -> DataFrame:
+    return current_state_view(spark.read.parquet(table_root).drop("bucket"))
