@@ -126,7 +126,7 @@ def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _group_stats(ranked: DataFrame, entity: str) -> DataFrame:
-    """One row per gold group with its winner, rule verdict and sighting stats."""
+    """One row per gold group with its winner, rule outcome and sighting stats."""
     key = C.KEY[entity]
     rule_cols = [c for c in ("community_name", "url", "subscribers", "post_id") if c in ranked.columns]
     order = F.struct(*[F.col(c) for c in ORDER])

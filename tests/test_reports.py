@@ -6,7 +6,7 @@ import json
 from collections import defaultdict
 
 import pytest
-import reference_silver as ref
+import plain_silver as ref
 from pyspark.sql import functions as F
 
 from forumlake.plans import bronze_reports, graph, ratings, silver, sketches

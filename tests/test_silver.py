@@ -6,7 +6,7 @@ import datetime as dt
 import math
 
 import pytest
-import reference_silver as ref
+import plain_silver as ref
 from pyspark.sql import functions as F
 
 from forumlake import contracts as C
