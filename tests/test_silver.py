@@ -36,7 +36,7 @@ def _same(a, b):
 
 @pytest.mark.parametrize("entity", ["posts", "communities"])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_silver_matches_reference(spark, request, which, entity):
+def test_silver_matches_plain_python(spark, request, which, entity):
     d = request.getfixturevalue(which)
     prepare(spark)
     files = read_table(spark, d, "snapshot_files")
