@@ -119,3 +119,52 @@ FROM g
 WHERE regexp_matches(w.community_name, '[^\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]')
   AND w.url IS NOT NULL AND w.url <> ''
 """
+
+# DuckDB statement of the daily community merge over ``silver_communities`` and ``feed_config``.
+GOLD_COMMUNITIES_SQL = """
+WITH r AS (
+  SELECT s.*, f.gold_rank, CAST(s.snapshot_hour AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM silver_communities s JOIN feed_config f
+    ON f.entity = 'communities' AND s.source = 'communities_' || f.tag
+), g AS (
+  SELECT day, community_name,
+    first(struct_pack(title, description, subscribers, is_nsfw, url, published_date, instance, posts_count,
+                      comments_count, users_active_week, icon, banner, created_date, processed_at,
+                      description_length, is_active_community, age_hours, source_file)
+          ORDER BY gold_rank, snapshot_hour, source_file, pos) AS w,
+    list(source ORDER BY gold_rank, snapshot_hour, source_file, pos) AS sources
+  FROM r GROUP BY day, community_name
+)
+SELECT day, community_name, w.title, w.description, w.subscribers, w.is_nsfw, w.url, w.published_date,
+  w.instance, w.posts_count, w.comments_count, w.users_active_week, w.icon, w.banner, w.created_date,
+  w.processed_at, w.description_length, w.is_active_community, w.age_hours, w.source_file,
+  'gold__2025-04-01T00:00:00+00:00' AS run_id, sources
+FROM g
+WHERE regexp_matches(community_name, '[^\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]')
+  AND w.subscribers >= 0 AND w.url IS NOT NULL AND w.url <> ''
+"""
+
+# Gold posts restricted to the default backfill range, in the backfill's columns.
+GOLD_BACKFILL_SQL = f"""
+SELECT day, post_id, score, num_comments, source_file, run_id, sources FROM ({GOLD_POSTS_SQL})
+WHERE day BETWEEN DATE '2025-02-01' AND DATE '2025-02-14'
+"""
+
+# Gold posts of the days on which every configured post feed has silver.
+GOLD_COMPLETE_DAYS_SQL = f"""
+WITH present AS (
+  SELECT DISTINCT CAST(snapshot_hour AT TIME ZONE 'UTC' AS DATE) AS day, source FROM silver_posts
+), complete AS (
+  SELECT d.day FROM (SELECT DISTINCT day FROM present) d
+  WHERE NOT EXISTS (
+    SELECT 1 FROM feed_config f WHERE f.entity = 'posts'
+      AND NOT EXISTS (SELECT 1 FROM present p WHERE p.day = d.day AND p.source = 'posts_' || f.tag)
+  )
+)
+SELECT g.day, post_id, score, source_file, sources FROM ({GOLD_POSTS_SQL}) g JOIN complete c ON c.day = g.day
+"""
+
+# The final gold posts a stream over silver rows leaves behind.
+STREAM_GOLD_SQL = f"""
+SELECT day, post_id, score, source_file, sources FROM ({GOLD_POSTS_SQL})
+"""

@@ -45,3 +45,24 @@ def test_count_based_sources_equal_ordered_sightings(spark, odd):
         cmp = [F.col(c) for c in fast.columns if c != "sources"] + [F.array_join("sources", ",")]
         assert fast.select(*cmp).exceptAll(slow.select(*cmp)).count() == 0
         assert slow.select(*cmp).exceptAll(fast.select(*cmp)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_merge_communities_matches_sql(spark, which, request):
+    from forumlake.session import read_table
+
+    d = request.getfixturevalue(which)
+    silver = read_table(spark, d, "silver_communities")
+    feeds = read_table(spark, d, "feed_config")
+    got = rows_of_spark(gold.gold_rows(silver, feeds, "communities"))
+    want = duckdb_rows(d, gold.GOLD_COMMUNITIES_SQL, ["silver_communities", "feed_config"])
+    assert_same_rows(got, want)
+
+
+def test_backfill_and_complete_days_match_sql(spark, sf01, tmp_path):
+    from forumlake.plans import jobs
+
+    got = rows_of_spark(jobs.gold_backfill(spark, sf01, lake_root=str(tmp_path / "a")))
+    assert_same_rows(got, duckdb_rows(sf01, gold.GOLD_BACKFILL_SQL, ["silver_posts", "feed_config"]))
+    got = rows_of_spark(jobs.gold_complete_days(spark, sf01, lake_root=str(tmp_path / "b")))
+    assert_same_rows(got, duckdb_rows(sf01, gold.GOLD_COMPLETE_DAYS_SQL, ["silver_posts", "feed_config"]))
