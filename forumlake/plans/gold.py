@@ -168,3 +168,25 @@ SELECT g.day, post_id, score, source_file, sources FROM ({GOLD_POSTS_SQL}) g JOI
 STREAM_GOLD_SQL = f"""
 SELECT day, post_id, score, source_file, sources FROM ({GOLD_POSTS_SQL})
 """
+
+
+def silver_days(spark: SparkSession, lake_root: str, entity: str, days: list[dt.date]) -> DataFrame:
+    """Silver rows of the given UTC days, read with partition filters (only those days' folders)."""
+    from forumlake.plans import silver as S
+
+    s = S.read_silver(spark, lake_root, entity)
+    keys = [f"{d.year:04d}-{d.month:02d}-{d.day:02d}" for d in days]
+    part_day = F.concat_ws("-", F.col("year"), F.col("month"), F.col("day"))
+    return s.where(part_day.isin(keys)).drop("tag", "year", "month", "day", "hour")
+
+
+def build_gold_days(spark: SparkSession, lake_root: str, entity: str, days: list[dt.date],
+                    feed_config: DataFrame, run_id: str = DEFAULT_RUN_ID) -> None:
+    """The scheduled daily merge: rebuild gold for ``days`` from the lake's silver of those days.
+
+    Only the days' silver partitions are listed and read; each day is written
+    to its own gold partition (emptied when it has no rows left).
+    """
+    prepare(spark)
+    silver = silver_days(spark, lake_root, entity, days)
+    write_gold(gold_rows(silver, feed_config, entity, run_id), lake_root, entity, days)
