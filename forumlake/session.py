@@ -17,12 +17,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     * All stored times are UTC, and zone-less ISO strings mean UTC.
     * A JSON object with a repeated key is valid and its last value wins.
-    * Dynamic partition overwrite, so a rerun replaces only the partitions
-      it writes.
+
+    Write modes (dynamic or static partition overwrite) are set per write,
+    never for the session.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 
