@@ -22,10 +22,15 @@ GOLD_PARTITIONS = ["year", "month", "day"]
 
 
 def gold_rows(silver: DataFrame, feed_config: DataFrame, entity: str, run_id: str = DEFAULT_RUN_ID,
-              apply_gold_rules: bool = True) -> DataFrame:
+              apply_gold_rules: bool = True, keep_text_posts: bool = False) -> DataFrame:
+    """Daily gold rows of one entity from its silver rows and the feed configuration.
+
+    ``keep_text_posts`` lets posts without a URL through the gold gate (they
+    are dropped by default, as in silver).
+    """
     ranks = feed_ranks(feed_config, entity)
     return merge_entity(ranked_feed_rows(silver, feed_config, entity), entity, run_id, apply_gold_rules,
-                        ranks=ranks)
+                        keep_text_posts=keep_text_posts, ranks=ranks)
 
 
 def _to_partitions(gold: DataFrame) -> DataFrame:
@@ -181,12 +186,24 @@ def silver_days(spark: SparkSession, lake_root: str, entity: str, days: list[dt.
 
 
 def build_gold_days(spark: SparkSession, lake_root: str, entity: str, days: list[dt.date],
-                    feed_config: DataFrame, run_id: str = DEFAULT_RUN_ID) -> None:
+                    feed_config: DataFrame, run_id: str = DEFAULT_RUN_ID,
+                    require_all_tags: bool = False) -> list[dt.date]:
     """The scheduled daily merge: rebuild gold for ``days`` from the lake's silver of those days.
 
     Only the days' silver partitions are listed and read; each day is written
-    to its own gold partition (emptied when it has no rows left).
+    to its own gold partition (emptied when it has no rows left). With
+    ``require_all_tags`` a day is held back until every configured feed of
+    the entity has silver for it. Returns the days built.
     """
     prepare(spark)
     silver = silver_days(spark, lake_root, entity, days)
+    if require_all_tags:
+        from forumlake.plans.audits import coverage_table
+
+        complete = {r["day"] for r in coverage_table(silver, feed_config, entity).where("complete").collect()}
+        days = [d for d in days if d in complete]
+        if not days:
+            return []
+        silver = silver.where(F.to_date("snapshot_hour").isin(days))
     write_gold(gold_rows(silver, feed_config, entity, run_id), lake_root, entity, days)
+    return days

@@ -56,3 +56,27 @@ def test_full_refresh_matches_gold_of_its_silver(spark, sf01, tmp_path):
     want = gold.gold_rows(posts, feeds, "posts", "r1").count()
     assert out.where("entity = 'posts'").count() == want
     assert silver.read_silver(spark, root, "posts").select("run_id").distinct().collect() == [("r1",)]
+
+
+def test_daily_gold_holds_back_incomplete_days(spark, sf01, tmp_path):
+    from forumlake.plans import silver
+
+    root = str(tmp_path / "lake")
+    prepare(spark)
+    files = read_table(spark, sf01, "snapshot_files")
+    silver.write_silver(files, "posts", root, full_rebuild=True)
+    feeds = read_table(spark, sf01, "feed_config")
+    days = sorted({r[0] for r in silver.read_silver(spark, root, "posts").select(F.to_date("snapshot_hour")).collect()})
+    from forumlake.plans.audits import coverage_table
+
+    complete = {r["day"] for r in coverage_table(silver.read_silver(spark, root, "posts"), feeds, "posts")
+                .where("complete").collect()}
+    built = gold.build_gold_days(spark, root, "posts", days[:3], feeds, run_id="d", require_all_tags=True)
+    assert built == [d for d in days[:3] if d in complete]
+    built = gold.build_gold_days(spark, root, "posts", days[:3], feeds, run_id="d")
+    assert built == days[:3]
+    g = gold.read_gold(spark, root, "posts")
+    assert {r[0] for r in g.select("day").distinct().collect()} <= set(days[:3])
+    want = gold.gold_rows(silver.read_silver(spark, root, "posts").where(F.to_date("snapshot_hour").isin(days[:3])),
+                          feeds, "posts", "d")
+    assert g.count() == want.count()
