@@ -53,15 +53,20 @@ def silver_rows(
     run_id: str = DEFAULT_RUN_ID,
     threshold: int = 10,
     keep_text_posts: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Flat views to silver rows: metadata, enrichment, lineage, defaults, rules."""
+    """Flat views to silver rows: metadata, enrichment, lineage, defaults, rules.
+
+    ``strict`` fails on an unparsable publication time instead of leaving
+    ``age_hours`` null; use the lenient default for backfills of dirty data.
+    """
     df = flat.withColumn("source", F.concat(F.lit(f"{entity}_"), F.col("tag")))
     df = E.add_created_date(df)
     df = E.add_processed_at(df, as_of)
     if entity == "posts":
-        df = E.enrich_posts(df, as_of)
+        df = E.enrich_posts(df, as_of, strict)
     else:
-        df = E.enrich_communities(df, as_of, threshold)
+        df = E.enrich_communities(df, as_of, threshold, strict)
     df = E.add_lineage(df, run_id)
     df = fill_defaults(df)
     df = quality_gate(df, keep_text_posts=keep_text_posts)
@@ -76,10 +81,11 @@ def build_silver(
     run_id: str = DEFAULT_RUN_ID,
     threshold: int = 10,
     keep_text_posts: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Silver rows (contract columns, ``snapshot_hour``, ``pos``, ``tag``) from snapshot files."""
     classified = classified_files(files, entity)
-    return silver_rows(flat_views(classified, entity), entity, as_of, run_id, threshold, keep_text_posts)
+    return silver_rows(flat_views(classified, entity), entity, as_of, run_id, threshold, keep_text_posts, strict)
 
 
 def silver_schema(entity: str):

@@ -94,3 +94,20 @@ def test_file_choice_paths_agree(spark, request, which):
     one_each = files.dropDuplicates(["file_key"]).where(~F.col("file_key").contains("data-1"))
     alone = B.classify_snapshot_files(one_each).select("file_key", "status")
     assert alone.where(F.col("status") == B.SUPERSEDED).count() == 0
+
+
+def test_strict_mode_fails_on_unparsable_times(spark):
+    import json
+
+    prepare(spark)
+    # Made-up listing for the test: one post with a junk publication time.
+    view = {"post": {"id": 1, "name": "t", "url": "https://x.example/a", "published": "junk"},
+            "community": {"id": 2, "name": "c"}, "counts": {"score": 1}}
+    files = spark.createDataFrame(
+        [("h.example/posts/hot/year=2025/month=01/day=02/hour=03/data.json", json.dumps({"posts": [view]}))],
+        "file_key string, payload string",
+    )
+    lenient = silver.build_silver(files, "posts").collect()
+    assert lenient[0]["age_hours"] is None and lenient[0]["created_date"] == ""
+    with pytest.raises(Exception, match="unparsable published_date 'junk' in h.example/posts/hot"):
+        silver.build_silver(files, "posts", strict=True).collect()
