@@ -80,3 +80,21 @@ def test_daily_gold_holds_back_incomplete_days(spark, sf01, tmp_path):
     want = gold.gold_rows(silver.read_silver(spark, root, "posts").where(F.to_date("snapshot_hour").isin(days[:3])),
                           feeds, "posts", "d")
     assert g.count() == want.count()
+
+
+def test_json_object_tree_reads_whole_documents(spark, tmp_path):
+    from forumlake.sources import bronze_lake
+
+    # Made-up replies for the test, one document per file, one spanning lines.
+    docs = {
+        "a.example/posts/hot/year=2025/month=01/day=02/hour=03/data.json": '{"posts": []}',
+        "a.example/posts/hot/year=2025/month=01/day=02/hour=03/data-1.json": '{\n  "posts": [{"post": {"id": 1}}]\n}',
+        "b.example/communities/new/year=2025/month=01/day=02/hour=04/data.json": '{"communities": []}',
+    }
+    for key, text in docs.items():
+        path = tmp_path / "tree" / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    (tmp_path / "tree" / "notes.txt").write_text("not a listing")
+    got = {r["file_key"]: r["payload"] for r in bronze_lake.read_json_objects(spark, str(tmp_path / "tree")).collect()}
+    assert got == docs
