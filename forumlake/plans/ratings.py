@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.text import has_visible_char
 from forumlake.functions.time import week_start
-from forumlake.session import prepare, read_table
+from forumlake.session import checkpoint_root, prepare, read_table
 
 PAIR = ["community_name", "instance"]
 PREDICT_CUTOFF = "2025-03-11T00:00:00Z"
@@ -105,11 +105,13 @@ def indexed(df: DataFrame, order: list[str], name: str = "idx") -> DataFrame:
 
     Sorts by ``order`` (a distributed range sort), counts rows per partition,
     and offsets each partition by the rows before it; only one count per
-    partition reaches the driver.
+    partition reaches the driver. Needs ``spark.checkpoint.dir``.
     """
     s = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid").orderBy(*order)
-    s = s.withColumn("_rn", F.row_number().over(w) - 1)
+    # Checkpointed, so the partition counts and the offsets below read the
+    # very same sorted partitions even if a stage is recomputed.
+    s = s.withColumn("_rn", F.row_number().over(w) - 1).checkpoint()
     counts = sorted((r[0], r[1]) for r in s.groupBy("_pid").count().collect())
     offsets, acc = [], 0
     for pid, n in counts:
@@ -131,6 +133,7 @@ def communities_to_rate(spark: SparkSession, tables_dir: str, seed: int = 7, k:
     sample of ``k`` unrated candidates.
     """
     ratings = _ratings(spark, tables_dir)
+    checkpoint_root(spark)
     cands = (
         read_table(spark, tables_dir, "silver_communities")
         .where(has_visible_char(F.col("community_name")))

@@ -51,9 +51,7 @@ def description_embeddings(communities: DataFrame, dims: int = DIMS) -> DataFram
     weighted = tf.join(df, "idx").withColumn("w", F.col("tf") * idf)
     norm = Window.partitionBy(*PAIR)
     unit = weighted.withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(norm)))
-    return unit.groupBy(*PAIR).agg(
-        F.collect_list("idx").alias("idx"), F.collect_list("w").alias("w")
-    )
+    return _as_sparse(unit.groupBy(*PAIR).agg(F.collect_list(F.struct("idx", "w")).alias("_e")))
 
 
 def preference_vectors(opinions: DataFrame, embeddings: DataFrame, mode: str, min_rated: int) -> DataFrame:
@@ -79,9 +77,17 @@ def preference_vectors(opinions: DataFrame, embeddings: DataFrame, mode: str, mi
         w = F.coalesce(liked, F.lit(0.0)) - F.coalesce(disliked, F.lit(0.0))
     else:
         w = F.coalesce(liked, F.lit(0.0))
-    return per.select("rater_id", "idx", w.alias("w")).groupBy("rater_id").agg(
-        F.collect_list("idx").alias("idx"), F.collect_list("w").alias("w")
-    ).join(counts, "rater_id")
+    vectors = per.select("rater_id", "idx", w.alias("w")).groupBy("rater_id").agg(
+        F.collect_list(F.struct("idx", "w")).alias("_e")
+    )
+    return _as_sparse(vectors).join(counts, "rater_id")
+
+
+def _as_sparse(df: DataFrame) -> DataFrame:
+    """Split a list of (idx, w) entries into aligned ``idx`` and ``w`` arrays."""
+    return df.withColumns(
+        {"idx": F.transform("_e", lambda e: e["idx"]), "w": F.transform("_e", lambda e: e["w"])}
+    ).drop("_e")
 
 
 def _dense(idx_lists, w_lists, dims: int) -> np.ndarray:
