@@ -50,3 +50,12 @@ def heavy_hitter_communities(spark: SparkSession, tables_dir: str, share: float
         F.col("n").cast("double").alias("est_rows"),
         (F.col("n") / F.lit(float(total) if total else 1.0)).alias("est_share"),
     )
+
+
+# DuckDB statement of the heavy hitters with exact counts (which meet any error bound).
+HEAVY_HITTER_COMMUNITIES_SQL = """
+WITH c AS (SELECT community_name, count(*) AS n FROM silver_posts GROUP BY 1),
+t AS (SELECT count(*) AS total FROM silver_posts)
+SELECT community_name, CAST(n AS DOUBLE) AS est_rows, n / total AS est_share
+FROM c, t WHERE n >= 0.01 * total
+"""

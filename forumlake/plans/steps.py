@@ -184,3 +184,20 @@ SILVER_COLLECT_SQL = """
 SELECT f.tag, s.*, f.gold_rank, CAST(s.snapshot_hour AT TIME ZONE 'UTC' AS DATE) AS day
 FROM silver_posts s JOIN feed_config f ON f.entity = 'posts' AND s.source = 'posts_' || f.tag
 """
+
+TIME_PARTITIONS_SQL = r"""
+SELECT file_key,
+  strptime(regexp_extract(file_key, 'year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})', 0),
+           'year=%Y/month=%m/day=%d/hour=%H') AS snapshot_hour,
+  regexp_extract(file_key, 'year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2}', 0) AS day_path,
+  regexp_extract(file_key, 'year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2}/hour=[0-9]{2}', 0) AS hour_path
+FROM snapshot_files
+"""
+
+UNION_FEEDS_SQL = """
+WITH r AS (
+  SELECT tag, CAST(row_number() OVER (ORDER BY gold_rank) - 1 AS INTEGER) AS gold_rank
+  FROM feed_config WHERE entity = 'posts'
+)
+SELECT s.*, r.gold_rank, r.tag FROM silver_posts s JOIN r ON s.source = 'posts_' || r.tag
+"""
