@@ -126,8 +126,10 @@ def test_estimates_within_bounds(spark, request, which):
     assert all(counts[n] >= 0.009 * total for n in got)
 
 
-def test_clusters_match_union_find(spark, sf01):
-    p = read_table(spark, sf01, "silver_posts").where("post_id IS NOT NULL AND post_id <> 0")
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_clusters_match_union_find(spark, request, which):
+    d = request.getfixturevalue(which)
+    p = read_table(spark, d, "silver_posts").where("post_id IS NOT NULL AND post_id <> 0")
     members = defaultdict(set)
     for r in p.select("creator_id", "community_name").distinct().collect():
         members[r[0]].add(r[1])
@@ -156,7 +158,7 @@ def test_clusters_match_union_find(spark, sf01):
         groups[find(v)].append(v)
     want = {v: (min(g), len(g)) for g in groups.values() for v in g}
     got = {r["community_name"]: (r["component"], r["size"])
-           for r in graph.community_affinity_components(spark, sf01).collect()}
+           for r in graph.community_affinity_components(spark, d).collect()}
     assert got == want
 
 
