@@ -189,3 +189,20 @@ def silver_communities_job(spark: SparkSession, tables_dir: str, lake_root: str
                            as_of: str = DEFAULT_AS_OF, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """Build and write community silver from every snapshot file; return it read back."""
     return _silver_job(spark, tables_dir, "communities", lake_root, as_of, run_id)
+
+
+def build_silver_hours(spark: SparkSession, bronze_root: str, lake_root: str, hours: list,
+                       as_of: str = DEFAULT_AS_OF, run_id: str = DEFAULT_RUN_ID) -> None:
+    """The scheduled hourly build: rebuild silver for ``hours`` from those hours' bronze only.
+
+    ``hours`` are datetimes (UTC, on the hour). The bronze lake is read with
+    partition filters on year/month/day/hour, so only those folders are
+    listed and read; every silver partition of those hours is replaced, and
+    emptied when its files are unusable.
+    """
+    from forumlake.sources import bronze_lake
+
+    prepare(spark)
+    files = bronze_lake.read_bronze(spark, bronze_root, hours)
+    for entity in C.ENTITIES:
+        write_silver(files, entity, lake_root, as_of, run_id)

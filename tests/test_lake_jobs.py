@@ -98,3 +98,24 @@ def test_json_object_tree_reads_whole_documents(spark, tmp_path):
     (tmp_path / "tree" / "notes.txt").write_text("not a listing")
     got = {r["file_key"]: r["payload"] for r in bronze_lake.read_json_objects(spark, str(tmp_path / "tree")).collect()}
     assert got == docs
+
+
+def test_hourly_silver_build_reads_and_replaces_only_its_hours(spark, sf01, tmp_path):
+    import datetime as dt
+
+    from forumlake.plans import silver
+    from forumlake.sources import bronze_lake
+
+    prepare(spark)
+    files = read_table(spark, sf01, "snapshot_files")
+    broot, root = str(tmp_path / "bronze"), str(tmp_path / "lake")
+    bronze_lake.land_snapshots(files, broot)
+    full = silver.build_silver(files, "posts").drop("tag")
+    hours = sorted({r[0] for r in full.select("snapshot_hour").distinct().collect()})[:5]
+    hours = [h.replace(tzinfo=None) if isinstance(h, dt.datetime) else h for h in hours]
+    only = bronze_lake.read_bronze(spark, broot, hours)
+    assert only.count() < files.count()
+    silver.build_silver_hours(spark, broot, root, hours)
+    got = silver.read_silver(spark, root, "posts").drop("tag", "year", "month", "day", "hour")
+    want = full.where(F.col("snapshot_hour").isin(hours))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
