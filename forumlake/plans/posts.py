@@ -9,6 +9,7 @@ rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -714,8 +715,8 @@ def upsert_current_state(rows: DataFrame, table_root: str, buckets: int = STATE_
         return
     try:
         existing = spark.read.parquet(table_root).where(F.col("bucket").isin(touched)).drop("bucket")
-    except Exception:
-        existing = None
+    except AnalysisException:
+        existing = None  # first upsert: the table does not exist yet
     merged = batch.drop("bucket") if existing is None else post_current_state_table(
         rows.limit(0), existing.unionByName(batch.drop("bucket"))
     )

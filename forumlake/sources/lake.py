@@ -10,6 +10,7 @@ only partition keys, never data rows, reach the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -81,7 +82,7 @@ def write_partitions(
     of partitions emptied this way.
     """
     spark = df.sparkSession
-    obs = Observation(f"partitions_{abs(hash(root)) % 10**8}")
+    obs = Observation(f"partitions_{uuid.uuid4().hex}")
     observed = by_partition(df, partition_by).observe(obs, F.collect_set(F.struct(*partition_by)).alias("parts"))
     (
         observed.write.mode("overwrite")
