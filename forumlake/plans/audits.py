@@ -554,3 +554,69 @@ SELECT CAST(CASE WHEN subscribers IS NULL OR subscribers < 0 THEN -1 WHEN subscr
   avg(engagement_ratio) AS avg_engagement_ratio, avg(comment_density) AS avg_comment_density
 FROM ({_POST_CONTEXT}) GROUP BY 1
 """
+
+
+# DuckDB statement of the schema check: the expected silver columns are listed
+# in contract order, the found ones come from the catalog of the two tables.
+SILVER_SCHEMA_CHECK_SQL = """
+WITH expected(entity, column_name, expected_type, ord, required) AS (VALUES
+    ('posts', 'post_id', 'bigint', 0, true),
+    ('posts', 'title', 'string', 1, true),
+    ('posts', 'body', 'string', 2, true),
+    ('posts', 'url', 'string', 3, true),
+    ('posts', 'community_id', 'bigint', 4, true),
+    ('posts', 'community_name', 'string', 5, true),
+    ('posts', 'creator_id', 'bigint', 6, true),
+    ('posts', 'published_date', 'string', 7, false),
+    ('posts', 'score', 'bigint', 8, true),
+    ('posts', 'num_comments', 'bigint', 9, true),
+    ('posts', 'upvotes', 'bigint', 10, false),
+    ('posts', 'downvotes', 'bigint', 11, false),
+    ('posts', 'creator_name', 'string', 12, false),
+    ('posts', 'is_nsfw', 'boolean', 13, false),
+    ('posts', 'featured_community', 'boolean', 14, false),
+    ('posts', 'featured_local', 'boolean', 15, false),
+    ('posts', 'source', 'string', 16, false),
+    ('posts', 'created_date', 'string', 17, true),
+    ('posts', 'processed_at', 'string', 18, true),
+    ('posts', 'engagement_ratio', 'double', 19, false),
+    ('posts', 'comment_density', 'double', 20, false),
+    ('posts', 'content_type', 'string', 21, false),
+    ('posts', 'body_length', 'bigint', 22, false),
+    ('posts', 'age_hours', 'double', 23, false),
+    ('posts', 'source_file', 'string', 24, false),
+    ('posts', 'run_id', 'string', 25, false),
+    ('communities', 'community_name', 'string', 0, true),
+    ('communities', 'title', 'string', 1, true),
+    ('communities', 'description', 'string', 2, true),
+    ('communities', 'subscribers', 'bigint', 3, true),
+    ('communities', 'is_nsfw', 'boolean', 4, true),
+    ('communities', 'url', 'string', 5, true),
+    ('communities', 'published_date', 'string', 6, false),
+    ('communities', 'instance', 'string', 7, false),
+    ('communities', 'posts_count', 'bigint', 8, false),
+    ('communities', 'comments_count', 'bigint', 9, false),
+    ('communities', 'users_active_week', 'bigint', 10, false),
+    ('communities', 'icon', 'string', 11, false),
+    ('communities', 'banner', 'string', 12, false),
+    ('communities', 'source', 'string', 13, false),
+    ('communities', 'created_date', 'string', 14, true),
+    ('communities', 'processed_at', 'string', 15, true),
+    ('communities', 'description_length', 'bigint', 16, false),
+    ('communities', 'is_active_community', 'boolean', 17, false),
+    ('communities', 'age_hours', 'double', 18, false),
+    ('communities', 'source_file', 'string', 19, false),
+    ('communities', 'run_id', 'string', 20, false)
+), found AS (
+  SELECT CASE table_name WHEN 'silver_posts' THEN 'posts' ELSE 'communities' END AS entity, column_name,
+    CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+      ELSE lower(data_type) END AS found_type
+  FROM information_schema.columns WHERE table_name IN ('silver_posts', 'silver_communities')
+)
+SELECT coalesce(e.entity, f.entity) AS entity, coalesce(e.column_name, f.column_name) AS column_name,
+  e.expected_type, f.found_type, coalesce(e.required, false) AS required,
+  CASE WHEN e.column_name IS NULL THEN 'extra' WHEN f.column_name IS NULL THEN 'missing'
+       WHEN e.expected_type = f.found_type THEN 'ok' ELSE 'wrong_type' END AS status
+FROM expected e FULL OUTER JOIN found f ON e.entity = f.entity AND e.column_name = f.column_name
+"""
