@@ -201,3 +201,25 @@ WITH r AS (
 )
 SELECT s.*, r.gold_rank, r.tag FROM silver_posts s JOIN r ON s.source = 'posts_' || r.tag
 """
+
+BRONZE_SCAN_SQL = "SELECT file_key, written_at, payload FROM snapshot_files"
+
+FIRST_SNAPSHOT_FILE_SQL = """
+WITH f AS (
+  SELECT file_key, payload, split_part(file_key, '/', 1) AS host, split_part(file_key, '/', 2) AS entity,
+    split_part(file_key, '/', 3) AS tag,
+    strptime(regexp_extract(file_key, 'year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2}/hour=[0-9]{2}', 0),
+             'year=%Y/month=%m/day=%d/hour=%H') AS snapshot_hour,
+    json_valid(payload) AS parseable
+  FROM snapshot_files
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY host, entity, tag, snapshot_hour ORDER BY NOT parseable, file_key) AS rn
+  FROM f
+), s AS (
+  SELECT *, CASE WHEN NOT parseable THEN 'unparsable' WHEN rn > 1 THEN 'superseded'
+    WHEN NOT coalesce(json_type(payload) = 'OBJECT' AND json_type(payload, '$.' || entity) = 'ARRAY', false)
+      THEN 'no_listing' ELSE 'used' END AS status
+  FROM r
+)
+SELECT file_key, host, entity, tag, snapshot_hour, parseable, status, status = 'used' AS used FROM s
+"""
