@@ -111,3 +111,28 @@ def test_strict_mode_fails_on_unparsable_times(spark):
     assert lenient[0]["age_hours"] is None and lenient[0]["created_date"] == ""
     with pytest.raises(Exception, match="unparsable published_date 'junk' in h.example/posts/hot"):
         silver.build_silver(files, "posts", strict=True).collect()
+
+
+def test_text_posts_kept_on_request(spark):
+    import json
+
+    from forumlake.plans import gold
+
+    prepare(spark)
+    # Made-up listing for the test: a link post and a text post without a URL.
+    views = [
+        {"post": {"id": 1, "name": "a", "url": "https://x.example/a", "published": "2025-01-02T00:00:00Z"},
+         "community": {"id": 2, "name": "c"}},
+        {"post": {"id": 2, "name": "b", "url": None, "published": "2025-01-02T00:00:00Z"},
+         "community": {"id": 2, "name": "c"}},
+    ]
+    files = spark.createDataFrame(
+        [("h.example/posts/hot/year=2025/month=01/day=02/hour=03/data.json", json.dumps({"posts": views}))],
+        "file_key string, payload string",
+    )
+    assert [r["post_id"] for r in silver.build_silver(files, "posts").collect()] == [1]
+    kept = silver.build_silver(files, "posts", keep_text_posts=True).drop("tag")
+    assert sorted((r["post_id"], r["content_type"]) for r in kept.collect()) == [(1, "link"), (2, "text")]
+    feeds = spark.createDataFrame([("posts", "hot", 0)], "entity string, tag string, gold_rank int")
+    assert gold.gold_rows(kept, feeds, "posts").count() == 1
+    assert gold.gold_rows(kept, feeds, "posts", keep_text_posts=True).count() == 2
