@@ -136,3 +136,20 @@ def test_text_posts_kept_on_request(spark):
     feeds = spark.createDataFrame([("posts", "hot", 0)], "entity string, tag string, gold_rank int")
     assert gold.gold_rows(kept, feeds, "posts").count() == 1
     assert gold.gold_rows(kept, feeds, "posts", keep_text_posts=True).count() == 2
+
+
+def test_quarantined_payloads_stay_readable(spark, odd, tmp_path):
+    from forumlake.plans import bronze_reports
+
+    prepare(spark)
+    root = str(tmp_path / "lake")
+    files = read_table(spark, odd, "snapshot_files")
+    for entity in ("posts", "communities"):
+        silver.write_silver(files, entity, root, AS_OF, RUN, full_rebuild=True)
+    kept = silver.read_quarantine(spark, root, "posts").unionByName(silver.read_quarantine(spark, root, "communities"))
+    report = bronze_reports.quarantine_report(spark, odd)
+    assert {(r["file_key"], r["reason"]) for r in kept.collect()} == {
+        (r["file_key"], r["reason"]) for r in report.collect()
+    }
+    originals = {r["file_key"]: r["payload"] for r in files.collect()}
+    assert all(originals[r["file_key"]] == r["payload"] for r in kept.collect())
