@@ -223,3 +223,17 @@ WITH f AS (
 )
 SELECT file_key, host, entity, tag, snapshot_hour, parseable, status, status = 'used' AS used FROM s
 """
+
+DEDUP_WITHIN_SNAPSHOT_SQL = f"""
+WITH used AS (SELECT file_key FROM ({FIRST_SNAPSHOT_FILE_SQL}) WHERE used AND entity = 'communities'),
+v AS (
+  SELECT s.file_key, unnest(json_extract(s.payload, '$.communities[*]')) AS view,
+    generate_subscripts(json_extract(s.payload, '$.communities[*]'), 1) - 1 AS pos
+  FROM snapshot_files s JOIN used u USING (file_key)
+), n AS (
+  SELECT file_key, CAST(pos AS INTEGER) AS pos, json_extract_string(view, '$.community.name') AS name FROM v
+  WHERE json_type(view, '$.community') = 'OBJECT'
+)
+SELECT file_key, name AS community_name, min(pos) AS kept_pos, count(*) AS n_views
+FROM n WHERE name IS NOT NULL AND name <> '' GROUP BY 1, 2 HAVING count(*) > 1
+"""
