@@ -237,3 +237,43 @@ v AS (
 SELECT file_key, name AS community_name, min(pos) AS kept_pos, count(*) AS n_views
 FROM n WHERE name IS NOT NULL AND name <> '' GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+
+# Flattened community views: first view of each name per used listing, typed fields.
+FLATTEN_COMMUNITIES_SQL = f"""
+WITH used AS (SELECT file_key FROM ({FIRST_SNAPSHOT_FILE_SQL}) WHERE used AND entity = 'communities'),
+v AS (
+  SELECT s.file_key, unnest(json_extract(s.payload, '$.communities[*]')) AS view,
+    generate_subscripts(json_extract(s.payload, '$.communities[*]'), 1) - 1 AS pos
+  FROM snapshot_files s JOIN used u USING (file_key)
+), n AS (
+  SELECT *, CASE WHEN json_type(view, '$.community') = 'OBJECT' THEN json_extract_string(view, '$.community.name') END AS name
+  FROM v
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY file_key, name ORDER BY pos) AS rk FROM n WHERE name IS NOT NULL AND name <> ''
+)
+SELECT file_key, split_part(file_key, '/', 1) AS host, split_part(file_key, '/', 3) AS tag,
+  strptime(regexp_extract(file_key, 'year=[0-9]{{4}}/month=[0-9]{{2}}/day=[0-9]{{2}}/hour=[0-9]{{2}}', 0),
+           'year=%Y/month=%m/day=%d/hour=%H') AS snapshot_hour,
+  CAST(pos AS INTEGER) AS pos,
+  name AS community_name,
+  CASE WHEN coalesce(json_extract_string(view, '$.community.title'), '') = '' THEN name
+       ELSE json_extract_string(view, '$.community.title') END AS title,
+  coalesce(json_extract_string(view, '$.community.description'), '') AS description,
+  CASE WHEN json_type(view, '$.counts.subscribers') IS NULL THEN 0
+       WHEN json_type(view, '$.counts.subscribers') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(view, '$.counts.subscribers') AS BIGINT) END AS subscribers,
+  CASE WHEN json_type(view, '$.community.nsfw') IS NULL THEN false
+       WHEN json_type(view, '$.community.nsfw') = 'BOOLEAN' THEN CAST(json_extract(view, '$.community.nsfw') AS BOOLEAN) END AS is_nsfw,
+  coalesce(json_extract_string(view, '$.community.actor_id'), '') AS url,
+  coalesce(json_extract_string(view, '$.community.published'), '') AS published_date,
+  split_part(file_key, '/', 1) AS instance,
+  CASE WHEN json_type(view, '$.counts.posts') IS NULL THEN 0
+       WHEN json_type(view, '$.counts.posts') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(view, '$.counts.posts') AS BIGINT) END AS posts_count,
+  CASE WHEN json_type(view, '$.counts.comments') IS NULL THEN 0
+       WHEN json_type(view, '$.counts.comments') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(view, '$.counts.comments') AS BIGINT) END AS comments_count,
+  CASE WHEN json_type(view, '$.counts.users_active_week') IS NULL THEN 0
+       WHEN json_type(view, '$.counts.users_active_week') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(view, '$.counts.users_active_week') AS BIGINT) END AS users_active_week,
+  json_extract_string(view, '$.community.icon') AS icon,
+  json_extract_string(view, '$.community.banner') AS banner
+FROM k WHERE rk = 1
+"""
