@@ -240,6 +240,8 @@ FROM n WHERE name IS NOT NULL AND name <> '' GROUP BY 1, 2 HAVING count(*) > 1
 
 
 # Flattened community views: first view of each name per used listing, typed fields.
+# DuckDB's JSON functions keep the first of repeated object keys where the build
+# keeps the last, so this statement holds for listings without repeated keys.
 FLATTEN_COMMUNITIES_SQL = f"""
 WITH used AS (SELECT file_key FROM ({FIRST_SNAPSHOT_FILE_SQL}) WHERE used AND entity = 'communities'),
 v AS (

@@ -153,3 +153,15 @@ def test_quarantined_payloads_stay_readable(spark, odd, tmp_path):
     }
     originals = {r["file_key"]: r["payload"] for r in files.collect()}
     assert all(originals[r["file_key"]] == r["payload"] for r in kept.collect())
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    prepare(spark)
+    # Made-up payload for the test: the post object repeats its id key.
+    payload = ('{"posts": [{"post": {"id": 7, "id": 15, "name": "t", "url": "https://x.example/a"},'
+               ' "community": {"id": 2, "name": "c"}}]}')
+    files = spark.createDataFrame(
+        [("h.example/posts/hot/year=2025/month=01/day=02/hour=03/data.json", payload)],
+        "file_key string, payload string",
+    )
+    assert [r["post_id"] for r in silver.build_silver(files, "posts").collect()] == [15]
