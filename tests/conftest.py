@@ -49,6 +49,11 @@ def sf01():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf1():
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")

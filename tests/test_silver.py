@@ -35,7 +35,7 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("entity", ["posts", "communities"])
-@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("which", ["sf01", "odd", "sf1"])
 def test_silver_matches_plain_python(spark, request, which, entity):
     d = request.getfixturevalue(which)
     prepare(spark)
