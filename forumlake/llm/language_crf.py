@@ -22,7 +22,7 @@ from forumlake.llm.tables import held_out, read_table
 from forumlake.llm.words import gather, scramble
 
 UNKNOWN = "und"
-SAMPLE_DOCUMENTS = 1_500
+SAMPLE_DOCUMENTS = 600
 SAMPLE_CHARACTERS = 8_000  # longer documents are not learnt from
 BUCKETS = 1 << 16
 LEXICON_COUNT = 3  # occurrences in the sample that put a word into the lexicon
