@@ -16,16 +16,17 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 MIN_KEPT_SHARE = 0.5  # of the letters in lines
-FRAGMENT_WORDS = 5
+FRAGMENT_WORDS = 5  # a shorter line must end like a sentence
+FURNITURE_WORDS = 25  # a longer line may mention what menus and footers say
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 
-#: A sentence's end, maybe within quotes or brackets.
+#: A sentence's end, maybe within quotes or brackets; looked for in a line's last characters.
 SENTENCE_END = r"""[.!?:;…。！？]["'»”’)\]]*\s*$"""
-#: Marks in a row, or symbols stuck to words, as in banners and broken markup.
-SHOUTED_MARKS = r"[!?]{2,}"
-#: Entries of a menu: separators between short items.
-MENU_SEPARATORS = r"\s[|»›•>]\s|\s[|»›•>]$"
+TAIL_CHARACTERS = 12
+SHOUTED_MARKS = "!!"
+#: Separators between the short items of a menu.
+MENU_SEPARATORS = r"[|»›•]"
 #: Phrases of page furniture.
 BOILERPLATE = (
     r"(?i)\b(javascript|cookies?|privacy policy|terms of (use|service)|all rights reserved|sign (in|up)|log ?in|"
@@ -38,20 +39,17 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), "")
 
 
-def passes_rules(line: Column) -> Column:
-    """Whether a line reads like prose. Blank lines pass."""
-    letters = F.length(F.translate(line, SPACES, ""))
-    count = F.size(words_of(line))
+def passes_rules(line: Column, words: Column) -> Column:
+    """Whether a line of so many words reads like prose. Blank lines pass."""
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-    marks = F.size(F.split(line, SHOUTED_MARKS)) - 1
-    menu = F.size(F.split(line, MENU_SEPARATORS)) - 1
-    furniture = line.rlike(BOILERPLATE) & (count <= 25)
-    return (letters == 0) | (
-        (line.rlike(SENTENCE_END) | (count >= FRAGMENT_WORDS))
-        & (10 * marks <= count)
-        & (5 * menu <= count)
-        & (5 * symbols <= count)
-        & ~furniture
+    shouts = (F.length(line) - F.length(F.replace(line, F.lit(SHOUTED_MARKS), F.lit("")))) / len(SHOUTED_MARKS)
+    items = F.size(F.split(line, MENU_SEPARATORS)) - 1
+    return (words == 0) | (
+        ((words >= FRAGMENT_WORDS) | F.substring(line, -TAIL_CHARACTERS, TAIL_CHARACTERS).rlike(SENTENCE_END))
+        & (5 * symbols <= words)
+        & (10 * shouts <= words)
+        & (~line.rlike(MENU_SEPARATORS) | (5 * items <= words))
+        & ((words > FURNITURE_WORDS) | ~line.rlike(BOILERPLATE))
     )
 
 
@@ -67,10 +65,13 @@ def clean_lines(
     text counts as empty and is rejected. Columns of these names are replaced.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    lines = F.split(text, "\n")
-    filled = F.filter(lines, lambda line: F.length(F.translate(line, SPACES, "")) > 0)
+    lines = F.transform(
+        F.split(text, "\n"), lambda line: F.struct(line.alias("line"), F.size(words_of(line)).alias("words"))
+    )
+    filled = F.filter(F.col("_lines"), lambda line: line["words"] > 0)["line"]
+    passed = F.filter(F.col("_lines"), lambda line: passes_rules(line["line"], line["words"]))["line"]
     letters = F.length(F.translate(text, SPACES, "")).cast("bigint")
-    split = _computed_once(documents, {"_words": words_of(text)})
+    split = _computed_once(documents, {"_words": words_of(text), "_lines": lines})
     measured = _computed_once(
         split,
         {
@@ -79,7 +80,7 @@ def clean_lines(
             "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint"),
             "n_dup_lines": (F.size(filled) - F.size(F.array_distinct(filled))).cast("bigint"),
             "n_repeat_words": _repeated_words(F.col("_words")),
-            "cleaned_text": F.array_join(F.filter(lines, passes_rules), "\n"),
+            "cleaned_text": F.array_join(passed, "\n"),
         },
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -87,7 +88,7 @@ def clean_lines(
     return (
         measured.withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= min_kept_share * F.col("word_chars")))
-        .drop("_words")
+        .drop("_words", "_lines")
     )
 
 
