@@ -15,7 +15,7 @@ from forumlake.llm.tables import read_table
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
-MIN_KEPT_SHARE = 0.5  # of the letters in lines
+MIN_KEPT_SHARE = 0.5  # of the characters
 FRAGMENT_WORDS = 5  # a shorter line must end like a sentence
 FURNITURE_WORDS = 25  # a longer line may mention what menus and footers say
 SYMBOLS = "#*$%&|<>"
@@ -65,18 +65,15 @@ def clean_lines(
     text counts as empty and is rejected. Columns of these names are replaced.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    lines = F.transform(
-        F.split(text, "\n"), lambda line: F.struct(line.alias("line"), F.size(words_of(line)).alias("words"))
-    )
-    filled = F.filter(F.col("_lines"), lambda line: line["words"] > 0)["line"]
-    passed = F.filter(F.col("_lines"), lambda line: passes_rules(line["line"], line["words"]))["line"]
-    letters = F.length(F.translate(text, SPACES, "")).cast("bigint")
-    split = _computed_once(documents, {"_words": words_of(text), "_lines": lines})
+    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("line"), words_of(line).alias("words")))
+    filled = F.filter(F.col("_lines"), lambda line: F.size(line["words"]) > 0)["line"]
+    passed = F.filter(F.col("_lines"), lambda line: passes_rules(line["line"], F.size(line["words"])))["line"]
+    split = _computed_once(documents, {"_lines": lines})
     measured = _computed_once(
-        split,
+        _computed_once(split, {"_words": F.flatten(F.col("_lines.words"))}),
         {
             "n_words": F.size("_words").cast("bigint"),
-            "word_chars": letters,
+            "word_chars": F.length(F.array_join("_words", "")).cast("bigint"),
             "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint"),
             "n_dup_lines": (F.size(filled) - F.size(F.array_distinct(filled))).cast("bigint"),
             "n_repeat_words": _repeated_words(F.col("_words")),
@@ -84,10 +81,10 @@ def clean_lines(
         },
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    left = F.length(F.translate("cleaned_text", SPACES, ""))
+    left = F.length("cleaned_text")
     return (
         measured.withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (left >= min_kept_share * F.col("word_chars")))
+        .withColumn("kept", ~F.col("base_failed") & (left >= min_kept_share * F.length(text)))
         .drop("_words", "_lines")
     )
 
