@@ -2,9 +2,9 @@
 
 Published times arrive as raw strings in several ISO-8601 shapes (``Z``,
 ``+00:00``, ``-02:00``, fractional seconds, no zone) or as junk. A string only
-counts as a time when it starts ``yyyy-MM-dd`` and the whole value casts to a
-timestamp; Spark's cast alone would also accept ``'2023'`` or a bare clock
-time. Zone-less values are read as UTC, so the session must be in UTC
+counts as a time when all of it has the shape of one and it casts to a
+timestamp; Spark's cast alone would also accept ``'2023'``, zone names or
+single digits. Zone-less values are read as UTC, so the session must be in UTC
 (see :func:`forumlake.session.prepare`).
 """
 
@@ -13,14 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ISO_TIME = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+)
 # Format of processed_at: ISO-8601 with microseconds and a +00:00 offset.
 PROCESSED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
 def parse_iso(text: Column) -> Column:
     """Timestamp of an ISO-8601 string, or null when it is not one."""
-    return F.when(text.rlike(ISO_DATE_PREFIX), text.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
 
 
 def utc_date_text(ts: Column) -> Column:

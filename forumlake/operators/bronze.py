@@ -6,8 +6,9 @@ path's entity. Within one (host, entity, tag, hour) partition the first
 parseable file by key is used; later parseable files are superseded, and a
 chosen file without a listing array leaves its hour empty.
 
-Payloads are parsed once, to Variant. Wrapping the text in ``[`` ``]`` makes
-the parser reject trailing content, so "exactly one value" is a single parse.
+Payloads are parsed once, to Variant, as the first of two elements of an
+array. The second is a fixed mark; it is in its place only if the payload is
+exactly one value, since the parser ignores whatever follows the array.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from forumlake.sources.keys import with_key_parts
 
+END_MARK = "end of payload"
 USED = "used"
 UNPARSABLE = "unparsable"
 SUPERSEDED = "superseded"
@@ -28,10 +30,10 @@ def parse_payloads(files: DataFrame) -> DataFrame:
 
     Input needs ``file_key`` and ``payload``; other columns pass through.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    parseable = first.isNotNull() & second.isNull()
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{END_MARK}"]')))
+    first, second, third = (F.try_variant_get(wrapped, f"$[{k}]", "variant") for k in range(3))
+    ended = F.try_variant_get(second, "$", "string") == END_MARK
+    parseable = first.isNotNull() & ended & third.isNull()
     return with_key_parts(files).withColumns(
         {"doc": F.when(parseable, first), "parseable": F.coalesce(parseable, F.lit(False))}
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forumlake import contracts as C
 from forumlake.functions.time import utc_day
-from forumlake.operators.quality import quality_gate, require_columns
+from forumlake.operators.quality import quality_gate, require_contract
 
 ORDER = ["gold_rank", "snapshot_hour", "source_file", "pos"]
 
@@ -66,7 +66,7 @@ def merge_entity(
     state per key is bounded by the number of feeds, even for a key seen a
     billion times. Otherwise the ordered sightings are collected.
     """
-    require_columns(ranked)
+    require_contract(ranked, entity)
     key = C.KEY[entity]
     gold_cols = [n for n, _ in C.gold_columns(entity) if n != "sources"]
     kept = [n for n in gold_cols if n != key]
@@ -100,5 +100,5 @@ def merge_entity(
     ).withColumn("run_id", F.lit(run_id))
     out = out.select("day", *[n for n, _ in C.gold_columns(entity)])
     if apply_gold_rules:
-        out = quality_gate(out, require_sources=True, keep_text_posts=keep_text_posts)
+        out = quality_gate(out, entity, gold=True, keep_text_posts=keep_text_posts)
     return out

@@ -7,10 +7,14 @@ de-duplication in silver and after the merge in gold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.contracts import REQUIRED
+from forumlake.contracts import REQUIRED, gold_columns, silver_columns
 from forumlake.functions.text import has_visible_char, non_empty
 
 # Null fill values, applied to whichever of these columns a frame has.
@@ -23,8 +27,15 @@ FALSE_DEFAULTS = ["is_nsfw", "featured_community", "featured_local"]
 UNKNOWN_DEFAULTS = ["instance"]
 
 
+#: What each entity's rows must satisfy, by column.
+ROW_RULES = {
+    "posts": {"community_name": has_visible_char, "url": non_empty},
+    "communities": {"community_name": has_visible_char, "url": non_empty, "subscribers": lambda count: count >= 0},
+}
+
+
 class SchemaGateError(ValueError):
-    """Raised when required columns are missing; names every one of them."""
+    """Raised when columns break the contract; names every one of them."""
 
 
 def fill_defaults(df: DataFrame) -> DataFrame:
@@ -45,45 +56,38 @@ def fill_defaults(df: DataFrame) -> DataFrame:
     return df.withColumns(fills) if fills else df
 
 
-def rule_predicate(columns: list[str], keep_text_posts: bool = False) -> Column:
-    """The combined business rules for whichever rule columns exist.
+def satisfies_rules(entity: str, keep_text_posts: bool = False, column: Callable[[str], Column] = F.col) -> Column:
+    """Whether a row passes its entity's rules; an unknown outcome counts as a failure.
 
-    * ``community_name`` holds a non-whitespace character;
-    * ``subscribers >= 0``;
-    * ``url`` is present and non-empty (posts without one are dropped unless
-      ``keep_text_posts``).
+    ``keep_text_posts`` lets posts through that have no URL. ``column`` finds
+    a rule's column where a frame names it differently.
     """
-    cols = set(columns)
-    pred = F.lit(True)
-    if "community_name" in cols:
-        pred = pred & has_visible_char(F.col("community_name"))
-    if "subscribers" in cols:
-        pred = pred & F.coalesce(F.col("subscribers") >= 0, F.lit(False))
-    if "url" in cols and not (keep_text_posts and "post_id" in cols):
-        pred = pred & non_empty(F.col("url"))
-    return pred
-
-
-def apply_rules(df: DataFrame, keep_text_posts: bool = False) -> DataFrame:
-    return df.where(rule_predicate(df.columns, keep_text_posts))
-
-
-def entity_of(columns: list[str]) -> str:
-    return "posts" if "post_id" in columns else "communities"
-
-
-def require_columns(df: DataFrame, require_sources: bool = False) -> None:
-    """Fail naming every missing required column (checked on the schema, no job)."""
-    cols = set(df.columns)
-    entity = entity_of(df.columns)
-    missing = [c for c in REQUIRED[entity] if c not in cols]
-    if require_sources and "sources" not in cols:
-        missing.append("sources")
-    if missing:
-        kind = "Post" if entity == "posts" else "Community"
-        raise SchemaGateError(f"Missing required columns for {kind}: {missing}")
-
-
-def quality_gate(df: DataFrame, require_sources: bool = False, keep_text_posts: bool = False) -> DataFrame:
-    require_columns(df, require_sources)
-    return apply_rules(df, keep_text_posts)
+    waived = {"url"} if keep_text_posts and entity == "posts" else set()
+    checks = [F.coalesce(rule(column(name)), F.lit(False)) for name, rule in ROW_RULES[entity].items() if name not in waived]
+    return reduce(and_, checks)
+
+
+def contract_breaches(df: DataFrame, entity: str, gold: bool = False) -> dict[str, str]:
+    """Required columns that are absent or hold another type, from the schema alone."""
+    columns = dict(gold_columns(entity) if gold else silver_columns(entity))
+    wanted = {name: columns[name] for name in REQUIRED[entity] + ["sources"] * gold}
+    found = dict(df.dtypes)
+    alike = {"int": "bigint"}
+    return {
+        name: f"{found.get(name, 'absent')} instead of {kind}"
+        for name, kind in wanted.items()
+        if alike.get(found.get(name), found.get(name)) != kind
+    }
+
+
+def require_contract(df: DataFrame, entity: str, gold: bool = False) -> None:
+    """Stop a build whose rows don't have the contract's columns; runs no job."""
+    if breaches := contract_breaches(df, entity, gold):
+        listed = "; ".join(f"{name} ({what})" for name, what in breaches.items())
+        raise SchemaGateError(f"{entity} rows break their contract: {listed}")
+
+
+def quality_gate(df: DataFrame, entity: str, gold: bool = False, keep_text_posts: bool = False) -> DataFrame:
+    """Rows that pass the rules, once the frame is known to keep the contract."""
+    require_contract(df, entity, gold)
+    return df.where(satisfies_rules(entity, keep_text_posts))

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlake import contracts as C
-from forumlake.functions.text import first_path_segment, has_visible_char, non_empty
+from forumlake.functions.text import first_path_segment
 from forumlake.operators.merge import ORDER, ranked_feed_rows
 from forumlake.operators.ordered import lower_median, valid_post_id, with_day
+from forumlake.operators.quality import satisfies_rules
 from forumlake.session import prepare, read_table
 
 
@@ -139,23 +140,10 @@ def _group_stats(ranked: DataFrame, entity: str) -> DataFrame:
         *([F.max("score").alias("max_score"), F.max("num_comments").alias("max_comments")] if extra else []),
     )
     winner = g.select("*", *[F.col(f"w.{c}").alias(f"_r_{c}") for c in rule_cols])
-    pred = rule_predicate_on(winner, rule_cols)
+    pred = satisfies_rules(entity, column=lambda name: F.col(f"_r_{name}"))
     return winner.withColumn("kept", pred)
 
 
-def rule_predicate_on(df: DataFrame, rule_cols: list[str]) -> Column:
-    """The gold rules applied to the winner's columns (``_r_<name>``)."""
-    renamed = {c: F.col(f"_r_{c}") for c in rule_cols}
-    pred = F.lit(True)
-    if "community_name" in renamed:
-        pred = pred & has_visible_char(renamed["community_name"])
-    if "subscribers" in renamed:
-        pred = pred & F.coalesce(renamed["subscribers"] >= 0, F.lit(False))
-    if "url" in renamed:
-        pred = pred & non_empty(renamed["url"])
-    return pred
-
-
 def merge_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity and day: rows merged, unique keys, duplicates, rows out and rule drops."""
     posts, comms, feeds = _tables(spark, tables_dir, "silver_posts", "silver_communities", "feed_config")

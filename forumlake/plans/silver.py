@@ -69,7 +69,7 @@ def silver_rows(
         df = E.enrich_communities(df, as_of, threshold, strict)
     df = E.add_lineage(df, run_id)
     df = fill_defaults(df)
-    df = quality_gate(df, keep_text_posts=keep_text_posts)
+    df = quality_gate(df, entity, keep_text_posts=keep_text_posts)
     cols = [F.col(n).cast(t).alias(n) for n, t in C.silver_columns(entity)]
     return df.select(*cols, "tag")
 

@@ -75,13 +75,13 @@ def fill_post_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_gate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver post rows that pass the gate's schema check and business rules."""
     prepare(spark)
-    return quality_gate(read_table(spark, tables_dir, "silver_posts"))
+    return quality_gate(read_table(spark, tables_dir, "silver_posts"), "posts")
 
 
 def quality_gate_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver community rows that pass the gate's schema check and business rules."""
     prepare(spark)
-    return quality_gate(read_table(spark, tables_dir, "silver_communities"))
+    return quality_gate(read_table(spark, tables_dir, "silver_communities"), "communities")
 
 
 def clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
