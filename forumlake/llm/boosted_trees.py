@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.llm.tables import held_out, read_table
-from forumlake.llm.words import hash_slices, utf8, word_chunks
+from forumlake.llm.words import hash_slices, scramble, utf8, word_chunks
 
 SAMPLE_ROWS = 20_000
 SAMPLE_CHARACTERS = 50_000  # longer texts are not learnt from
@@ -128,8 +128,8 @@ def statistics(texts: pa.Array) -> np.ndarray:
         for k, column in enumerate(columns):
             total[:, k] += np.bincount(row, column, len(texts))
         for k, (values, of) in enumerate(((own, row), (pair, row[1:][within])), start=len(columns)):
-            distinct = np.unique(np.stack([of.astype(np.uint64), values]), axis=1)[0].astype(np.int64)
-            total[:, k] += np.bincount(distinct, minlength=len(texts))
+            _, distinct = np.unique(scramble(values + of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
+            total[:, k] += np.bincount(of[distinct], minlength=len(texts))
         np.maximum.at(longest, row, sizes)
     lines = np.array([np.count_nonzero(text == 10) + 1 for text in raw])
     n, letters, capitals, digits, symbols, marks, stops, non_ascii, same, distinct, pairs, _ = total.T
@@ -168,7 +168,7 @@ def learn_quality(
 
     chosen = texts.where(F.length("text") <= SAMPLE_CHARACTERS).join(F.broadcast(marks), "id").select("id", "text", "label")
     kind = texts.schema["id"].dataType.simpleString()
-    sample = chosen.mapInArrow(measure, f"id {kind}, row array<double>, label double").orderBy("id", "row").toPandas()
+    sample = chosen.mapInArrow(measure, f"id {kind}, row array<double>, label double").toPandas().sort_values("id", kind="stable")
     rows = np.stack(sample["row"].to_numpy()) if len(sample) else np.zeros((0, len(FEATURES)))
     return grow(rows, sample["label"].to_numpy())
 
