@@ -107,7 +107,7 @@ def _repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     starts = F.when(F.size(words) >= window, F.sequence(F.lit(1), F.size(words) - window + 1)).otherwise(
         F.array().cast("array<int>")
     )
-    hashes = F.transform(starts, lambda k: F.xxhash64(F.slice(words, k, window)))
+    hashes = F.transform(starts, lambda k: F.xxhash64(*(F.element_at(words, k + i) for i in range(window))))
     runs = F.array_sort(
         F.transform(starts, lambda k: F.struct(F.array_join(F.slice(words, k, window), " ").alias("run"), k.alias("at")))
     )
