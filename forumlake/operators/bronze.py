@@ -60,6 +60,11 @@ def payload_entity(doc: Column, parseable: Column) -> Column:
     )
 
 
+def folder_of(key: Column) -> Column:
+    """The snapshot partition of a file: its key without the file's name."""
+    return F.regexp_replace(key, "[^/]*$", "")
+
+
 def classify_files(parsed: DataFrame) -> DataFrame:
     """Give every file a ``status``: used, unparsable, superseded or no_listing.
 
@@ -67,7 +72,7 @@ def classify_files(parsed: DataFrame) -> DataFrame:
     The ranking window is keyed by the snapshot partition, which holds one or
     two files, so no key is hot.
     """
-    part = Window.partitionBy("host", "entity", "tag", "snapshot_hour").orderBy(
+    part = Window.partitionBy(folder_of(F.col("file_key"))).orderBy(
         F.col("parseable").desc(), F.col("file_key")
     )
     listing = listing_of(F.col("doc"), F.col("entity"))
@@ -85,59 +90,36 @@ def classify_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-PARTITION = ["host", "entity", "tag", "snapshot_hour"]
-# Most contested snapshot partitions whose decisions are broadcast; beyond
-# this the file choice falls back to one window over all files.
-MAX_CONTESTED_PARTITIONS = 200_000
+# Most files in shared folders whose keys are broadcast; Spark joins longer lists as it sees fit.
+MAX_BROADCAST_FILES = 500_000
 
 
-def _status_alone(parseable: Column, listing: Column) -> Column:
-    """Status of the only file of its partition."""
-    return (
-        F.when(~parseable, F.lit(UNPARSABLE))
-        .when(listing.isNull(), F.lit(NO_LISTING))
-        .otherwise(F.lit(USED))
-    )
-
-
-def classify_snapshot_files(files: DataFrame, entity: str | None = None,
-                            max_contested: int = MAX_CONTESTED_PARTITIONS) -> DataFrame:
+def classify_snapshot_files(
+    files: DataFrame, entity: str | None = None, max_broadcast: int = MAX_BROADCAST_FILES
+) -> DataFrame:
     """Parse snapshot files and give each a ``status``, shuffling as little as possible.
 
-    Nearly every (host, entity, tag, hour) partition holds a single file,
-    which is used if it parses and has a listing; that needs no shuffle. A
-    key-only pass (no payloads read) finds the partitions holding several
-    files. When they are at most ``max_contested``, only their files are
-    parsed and ranked (a shuffle of those files alone), and the decisions are
-    broadcast to the single narrow pass over all files. Beyond the limit, one
-    window ranks every file instead.
+    Nearly every folder holds a single file, which is used if it parses and
+    has a listing. A pass over keys finds the folders that hold several. Only
+    their files are ranked, and what was decided joins the pass over all files.
     """
-    spark = files.sparkSession
-    keyed = with_key_parts(files)
     if entity is not None:
-        keyed = keyed.where(F.col("entity") == entity)
-    counts = keyed.select(*PARTITION).groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("_n"))
-    contested = counts.where(F.col("_n") > 1).select(*PARTITION)
-    n_contested = contested.count()
-    source_cols = files.columns
-    if n_contested > max_contested:
-        return classify_files(parse_payloads(keyed.select(*source_cols)))
-    parsed = parse_payloads(keyed.select(*source_cols))
+        files = with_key_parts(files).where(F.col("entity") == entity).select(*files.columns)
+    folder = folder_of(F.col("file_key")).alias("_folder")
+    shared = files.select(folder).groupBy("_folder").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    few = (shared.agg(F.sum("_n")).first()[0] or 0) <= max_broadcast
+
+    def joined(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
+        return left.join(F.broadcast(right) if few else right, on, how)
+
+    crowded = joined(files.select("*", folder), shared.select("_folder"), "_folder", "left_semi").drop("_folder")
+    decided = classify_files(parse_payloads(crowded)).select("file_key", F.col("status").alias("_decided"))
     listing = listing_of(F.col("doc"), F.col("entity"))
-    alone = _status_alone(F.col("parseable"), listing)
-    if n_contested == 0:
-        status = alone
-        out = parsed.withColumn("status", status)
-    else:
-        parts = spark.createDataFrame(contested.collect(), contested.schema)
-        crowded = keyed.join(F.broadcast(parts), PARTITION, "left_semi").select(*source_cols)
-        decided = classify_files(parse_payloads(crowded)).select(
-            "file_key", F.col("status").alias("_decided")
-        )
-        # ``decided`` holds only files of the contested partitions (bounded above).
-        out = parsed.join(F.broadcast(decided), "file_key", "left").withColumn(
-            "status", F.coalesce(F.col("_decided"), alone)
-        ).drop("_decided")
+    alone = (
+        F.when(~F.col("parseable"), F.lit(UNPARSABLE)).when(listing.isNull(), F.lit(NO_LISTING)).otherwise(F.lit(USED))
+    )
+    out = joined(parse_payloads(files), decided, "file_key", "left")
+    out = out.withColumn("status", F.coalesce("_decided", alone)).drop("_decided")
     return out.withColumn("listing", F.when(F.col("status") == USED, listing))
 
 

@@ -9,7 +9,6 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from forumlake.operators.ordered import (
     with_day,
 )
 from forumlake.session import prepare, read_table
+from forumlake.sources import lake
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -713,16 +713,9 @@ def upsert_current_state(rows: DataFrame, table_root: str, buckets: int = STATE_
     touched = [r[0] for r in batch.select("bucket").distinct().collect()]
     if not touched:
         return
-    try:
-        existing = spark.read.parquet(table_root).where(F.col("bucket").isin(touched)).drop("bucket")
-    except AnalysisException:
-        existing = None  # first upsert: the table does not exist yet
-    merged = batch.drop("bucket") if existing is None else post_current_state_table(
-        rows.limit(0), existing.unionByName(batch.drop("bucket"))
-    )
+    existing = lake.read_if_written(spark, table_root, batch.schema).where(F.col("bucket").isin(touched))
+    merged = post_current_state_table(rows.limit(0), existing.unionByName(batch).drop("bucket"))
     merged = merged.withColumn("bucket", bucket).checkpoint()
-    from forumlake.sources import lake
-
     lake.write_partitions(merged, table_root, ["bucket"], [(b,) for b in touched])
 
 

@@ -96,7 +96,6 @@ def silver_schema(entity: str):
 
 
 SILVER_PARTITIONS = ["tag", "year", "month", "day", "hour"]
-QUARANTINE_COLUMNS = ["file_key", "entity", "tag", "snapshot_hour", "written_at", "reason", "payload"]
 
 
 def write_silver(
@@ -113,9 +112,10 @@ def write_silver(
     """Build silver for ``files`` and write it under ``<lake_root>/silver/<entity>``.
 
     Every (tag, hour) partition the files touch is replaced, including hours
-    whose only file is unusable (they are rewritten empty). Unusable files are
-    written beside the lake under ``<lake_root>/quarantine/<entity>/run=<run_id>``
-    with their reason and payload.
+    whose only file is unusable (they are rewritten empty), so ``files`` must
+    hold those hours' files of every server. Unusable files are written beside
+    the lake under ``<lake_root>/quarantine/<entity>`` with their reason and
+    payload, in partitions that are replaced in the same way.
     """
     classified = classified_files(files, entity).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -133,7 +133,7 @@ def write_silver(
         ]
         touched = touched + [tuple(t) for t in extra_touched]
         lake.write_partitions(rows, f"{lake_root}/silver/{entity}", SILVER_PARTITIONS, touched)
-        _write_quarantine(classified, lake_root, entity, run_id)
+        _write_quarantine(classified, lake_root, entity, run_id, touched)
     finally:
         classified.unpersist()
 
@@ -142,31 +142,37 @@ def read_silver(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
     return lake.read_partitioned(spark, f"{lake_root}/silver/{entity}", silver_schema(entity))
 
 
-def _write_quarantine(classified: DataFrame, lake_root: str, entity: str, run_id: str) -> None:
-    """Unusable files with reason and payload, as a per-run log beside the lake.
+def _write_quarantine(
+    classified: DataFrame, lake_root: str, entity: str, run_id: str, touched: list[tuple] | None = None
+) -> None:
+    """Unusable files with reason and payload, beside the lake and partitioned like it.
 
-    A rerun of the same run id replaces its own folder and nothing else.
+    Replaces the ``touched`` partitions, or everything where none are given.
     """
-    quarantined = classified.where(F.col("status") != B.USED).select(
-        "file_key", "entity", "tag", "snapshot_hour", "written_at", F.col("status").alias("reason"), "payload",
-    )
-    quarantined.write.mode("overwrite").parquet(quarantine_path(lake_root, entity, run_id))
-
-
-def quarantine_path(lake_root: str, entity: str, run_id: str) -> str:
-    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in run_id)
-    return f"{lake_root}/quarantine/{entity}/run={safe}"
+    root = f"{lake_root}/quarantine/{entity}"
+    rows = classified.where(F.col("status") != B.USED).select(
+        "file_key", "entity", "snapshot_hour", "written_at", F.col("status").alias("reason"), "payload",
+        F.lit(run_id).alias("run_id"), "tag",
+    ).withColumns(lake.hour_partition_columns())
+    if touched is None:
+        lake.replace_all(rows, root, SILVER_PARTITIONS)
+        return
+    names = {"/".join(v for v in values if v is not None) for values in touched}
+    held = read_quarantine(classified.sparkSession, lake_root, entity).select(*SILVER_PARTITIONS)
+    held = held.where(F.concat_ws("/", *SILVER_PARTITIONS).isin(list(names))).distinct().collect()
+    lake.write_partitions(rows, root, SILVER_PARTITIONS, held)
 
 
 def read_quarantine(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
-    """All quarantined files of an entity, across runs, with their payloads."""
+    """All quarantined files of an entity, with their payloads and the run that set them aside."""
     schema = C.struct_type(
         [
-            ("file_key", "string"), ("entity", "string"), ("tag", "string"), ("snapshot_hour", "timestamp"),
-            ("written_at", "timestamp"), ("reason", "string"), ("payload", "string"), ("run", "string"),
+            ("file_key", "string"), ("entity", "string"), ("snapshot_hour", "timestamp"), ("written_at", "timestamp"),
+            ("reason", "string"), ("payload", "string"), ("run_id", "string"),
+            *((name, "string") for name in SILVER_PARTITIONS),
         ]
     )
-    return lake.read_partitioned(spark, f"{lake_root}/quarantine/{entity}", schema)
+    return lake.read_if_written(spark, f"{lake_root}/quarantine/{entity}", schema)
 
 
 def _silver_job(spark: SparkSession, tables_dir: str, entity: str, lake_root: str | None,

@@ -3,9 +3,8 @@
 Writes use dynamic partition overwrite, so a run replaces exactly the
 partitions it produces. A partition the run *touched* (had input for) but
 produced no rows for is overwritten with an empty, fully typed file, so old
-rows never survive a rerun that empties a partition. The set of produced
-partitions is gathered with an observed metric during the single write job;
-only partition keys, never data rows, reach the driver.
+rows never survive a rerun that empties a partition. To find those, a run that
+lists what it touched also observes which partitions it wrote.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,25 +32,25 @@ def hour_partition_columns(ts: str = "snapshot_hour") -> dict:
 
 
 def leaf_path(root: str, names: list[str], values: Iterable) -> str:
-    return root.rstrip("/") + "/" + "/".join(f"{n}={v}" for n, v in zip(names, values))
+    named = (f"{n}={NO_VALUE if v is None else v}" for n, v in zip(names, values))
+    return root.rstrip("/") + "/" + "/".join(named)
 
 
+# What Spark names the folder of a partition value that is null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 # Upper bound on rows per output file, so a large partition is split into files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Cluster rows by output partition across ``spark.sql.shuffle.partitions`` tasks.
-
-    Every output partition is then written by exactly one task (one file, or
-    several past MAX_RECORDS_PER_FILE), and partitions are written in
-    parallel. Output partitions are time slices (feed-hours, days) whose size
-    is bounded by the fetch volume per unit of time, so hashing them does not
-    concentrate a hot key in one task. An explicit task count keeps adaptive
-    execution from collapsing a many-partition write into one serial task.
+    """Cluster rows by output partition, so that small partitions get one file each.
+
+    Adaptive execution splits a partition that is too large for one task,
+    such as a whole day, among several.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *partition_by)
+    return df.hint("rebalance", n, *partition_by)
 
 
 def replace_all(df: DataFrame, root: str, partition_by: list[str]) -> None:
@@ -82,17 +82,19 @@ def write_partitions(
     of partitions emptied this way.
     """
     spark = df.sparkSession
+    touched = {tuple(t) for t in touched}
     obs = Observation(f"partitions_{uuid.uuid4().hex}")
-    observed = by_partition(df, partition_by).observe(obs, F.collect_set(F.struct(*partition_by)).alias("parts"))
+    rows = by_partition(df, partition_by)
+    if touched:
+        rows = rows.observe(obs, F.collect_set(F.struct(*partition_by)).alias("parts"))
     (
-        observed.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(root)
     )
-    produced = {tuple(r) for r in (obs.get.get("parts") or [])}
-    emptied = sorted({tuple(t) for t in touched} - produced)
+    emptied = list(touched - {tuple(r) for r in obs.get.get("parts") or []}) if touched else []
     if emptied:
         data_schema = T.StructType([f for f in df.schema.fields if f.name not in partition_by])
         empty = spark.createDataFrame([], data_schema).coalesce(1)
@@ -112,5 +114,15 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("basePath", root).parquet(root)
 
 
+def read_if_written(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
+    """Like :func:`read_partitioned`, but without rows where nothing was written yet."""
+    try:
+        return read_partitioned(spark, root, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def with_day(df: DataFrame, ts: str = "snapshot_hour") -> DataFrame:
     return df.withColumn("day", utc_day(F.col(ts)))

@@ -8,7 +8,6 @@ its own day. Updated groups are merged into a table partitioned by day.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,12 +46,9 @@ def start(arrivals: DataFrame, table_root: str, checkpoint: str,
         days = [r[0] for r in updated.select("day").distinct().collect()]
         if not days:
             return
-        try:
-            old = spark.read.schema(MONITOR_SCHEMA).parquet(table_root).where(F.col("day").isin(days))
-            kept = old.join(updated.select("host", "entity", "tag", "day"), ["host", "entity", "tag", "day"], "left_anti")
-            merged = updated.unionByName(kept.select(*updated.columns)).checkpoint()
-        except AnalysisException:
-            merged = updated  # first batch: the table does not exist yet
+        old = lake.read_if_written(spark, table_root, MONITOR_SCHEMA).where(F.col("day").isin(days))
+        kept = old.join(updated.select("host", "entity", "tag", "day"), ["host", "entity", "tag", "day"], "left_anti")
+        merged = updated.unionByName(kept.select(*updated.columns)).checkpoint()
         lake.write_partitions(merged, table_root, ["day"], [(d,) for d in days])
 
     w = counts.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)

@@ -119,3 +119,67 @@ def test_hourly_silver_build_reads_and_replaces_only_its_hours(spark, sf01, tmp_
     got = silver.read_silver(spark, root, "posts").drop("tag", "year", "month", "day", "hour")
     want = full.where(F.col("snapshot_hour").isin(hours))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_objects_with_odd_keys_are_landed_too(spark, tmp_path):
+    from forumlake.sources import bronze_lake
+
+    prepare(spark)
+    root = str(tmp_path / "bronze")
+    # Made-up keys for the test: one regular, the others of another shape.
+    keys = ["h.example/posts/hot/year=2025/month=01/day=02/hour=03/data.json", "notes.json", "/posts/x/data.json",
+            "/posts/hot/year=2025/month=01/day=02/hour=03/data.json"]
+    rows = {(key, f"[{k}]") for k, key in enumerate(keys)}
+    files = spark.createDataFrame(list(rows), "file_key string, payload string").withColumn(
+        "written_at", F.lit("2025-01-02").cast("timestamp")
+    )
+    bronze_lake.land_snapshots(files, root)
+    bronze_lake.land_snapshots(files.where("file_key = 'notes.json'"), root)
+    assert {(r["file_key"], r["payload"]) for r in bronze_lake.read_bronze(spark, root).collect()} == rows
+
+
+def test_late_batches_keep_other_servers_rows_and_earlier_bad_files(spark, tmp_path):
+    import json
+
+    from forumlake.plans import silver
+    from forumlake.streaming import bronze_stream
+
+    prepare(spark)
+    # Made-up listings for the test: one good and one broken file in each of two batches.
+    view = {"post": {"id": 1, "name": "t", "url": "https://x.example/a"}, "community": {"id": 2, "name": "c"}}
+    folder = "posts/hot/year=2025/month=01/day=02"
+    bronze, root = str(tmp_path / "bronze"), str(tmp_path / "lake")
+    for server, bad_hour in (("a.example", "04"), ("b.example", "05")):
+        batch = spark.createDataFrame(
+            [(f"{server}/{folder}/hour=03/data.json", json.dumps({"posts": [view]})),
+             (f"{server}/{folder}/hour={bad_hour}/data.json", "{")],
+            "file_key string, payload string",
+        ).withColumn("written_at", F.lit("2025-01-02").cast("timestamp"))
+        bronze_stream.process_batch(batch, bronze, root, silver.DEFAULT_AS_OF, silver.DEFAULT_RUN_ID)
+    sources = {r["source_file"].split("/")[0] for r in silver.read_silver(spark, root, "posts").collect()}
+    assert sources == {"a.example", "b.example"}
+    bad = {(r["file_key"].split("/")[0], r["hour"]) for r in silver.read_quarantine(spark, root, "posts").collect()}
+    assert bad == {("a.example", "04"), ("b.example", "05")}
+    mended = spark.createDataFrame(
+        [(f"a.example/{folder}/hour=04/data.json", json.dumps({"posts": [view]}))], "file_key string, payload string"
+    ).withColumn("written_at", F.lit("2025-01-03").cast("timestamp"))
+    bronze_stream.process_batch(mended, bronze, root, silver.DEFAULT_AS_OF, silver.DEFAULT_RUN_ID)
+    assert [r["hour"] for r in silver.read_quarantine(spark, root, "posts").collect()] == ["05"]
+    assert silver.read_silver(spark, root, "posts").count() == 3
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    from forumlake.sources import lake
+
+    prepare(spark)
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "100k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"),
+                                                    F.lit("01").alias("day"))
+        lake.write_partitions(rows, str(tmp_path / "days"), ["day"])
+    finally:
+        spark.conf.set(name, before)
+    assert len(list((tmp_path / "days" / "day=01").glob("*.parquet"))) > 1
+    assert lake.read_partitioned(spark, str(tmp_path / "days"), rows.schema).count() == 200_000

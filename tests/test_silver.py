@@ -82,15 +82,17 @@ def test_silver_job_rerun_replaces_and_empties(spark, sf001, tmp_path):
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_file_choice_paths_agree(spark, request, which):
-    """Broadcast decisions for contested partitions equal the all-files window."""
+    """Files are chosen alike whether the decisions are broadcast or shuffled, and as one window would."""
     from forumlake.operators import bronze as B
 
     d = request.getfixturevalue(which)
     prepare(spark)
     files = read_table(spark, d, "snapshot_files")
     fast = B.classify_snapshot_files(files).select("file_key", "status")
-    window = B.classify_snapshot_files(files, max_contested=-1).select("file_key", "status")
+    window = B.classify_snapshot_files(files, max_broadcast=-1).select("file_key", "status")
     assert fast.exceptAll(window).count() == 0 and window.exceptAll(fast).count() == 0
+    whole = B.classify_files(B.parse_payloads(files)).select("file_key", "status")
+    assert fast.exceptAll(whole).count() == 0 and whole.exceptAll(fast).count() == 0
     one_each = files.dropDuplicates(["file_key"]).where(~F.col("file_key").contains("data-1"))
     alone = B.classify_snapshot_files(one_each).select("file_key", "status")
     assert alone.where(F.col("status") == B.SUPERSEDED).count() == 0
@@ -165,3 +167,15 @@ def test_repeated_keys_keep_the_last_value(spark):
         "file_key string, payload string",
     )
     assert [r["post_id"] for r in silver.build_silver(files, "posts").collect()] == [15]
+
+
+def test_one_file_is_used_in_folders_without_a_valid_hour(spark):
+    from forumlake.operators import bronze as B
+
+    prepare(spark)
+    # Made-up keys for the test: two impossible hours, one of them with two files.
+    keys = [f"h.example/posts/hot/year=2025/month=01/day=02/hour={name}.json" for name in ("77/a", "77/b", "78/b")]
+    files = spark.createDataFrame([(key, '{"posts": []}') for key in keys], "file_key string, payload string")
+    for bound in (B.MAX_BROADCAST_FILES, -1):
+        chosen = B.classify_snapshot_files(files, "posts", bound).orderBy("file_key").collect()
+        assert [row["status"] for row in chosen] == [B.USED, B.SUPERSEDED, B.USED]
