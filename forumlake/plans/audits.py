@@ -226,16 +226,15 @@ def snapshot_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame
             lambda x: F.struct(x["post_id"], x["score"], x["num_comments"]),
         ).alias("content"),
     )
-    w = Window.partitionBy("host", "source").orderBy("snapshot_hour", "source_file")
-    with_prev = snaps.withColumns(
-        {"_prev_file": F.lag("source_file").over(w), "_prev_hour": F.lag("snapshot_hour").over(w),
-         "_prev_content": F.lag("content").over(w)}
+    earlier_hours = (
+        Window.partitionBy("host", "source")
+        .orderBy(F.unix_seconds("snapshot_hour"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
-    strictly_earlier = F.col("_prev_hour") < F.col("snapshot_hour")
-    linked = with_prev.select(
-        "source_file", "host", "source", "snapshot_hour",
-        F.when(strictly_earlier, F.col("_prev_file")).alias("previous_file"),
-        F.when(strictly_earlier, F.col("_prev_content")).alias("_prev_content"), "content",
+    previous = F.max(F.struct("snapshot_hour", "source_file", "content")).over(earlier_hours)
+    linked = snaps.withColumn("_previous", previous).select(
+        "source_file", "host", "source", "snapshot_hour", "content",
+        F.col("_previous.source_file").alias("previous_file"), F.col("_previous.content").alias("_prev_content"),
     )
     ids = p.where(F.col("post_id").isNotNull()).select("source_file", "post_id").distinct()
     prev_ids = ids.select(F.col("source_file").alias("previous_file"), "post_id")
@@ -499,9 +498,14 @@ WITH s AS (
 ), c AS (
   SELECT source_file, list(struct_pack(post_id, score, num_comments) ORDER BY pos, post_id, score, num_comments) AS content
   FROM (SELECT DISTINCT source_file, pos, post_id, score, num_comments FROM silver_posts) GROUP BY 1
+), h AS (
+  SELECT host, source, snapshot_hour,
+    lag(max(source_file)) OVER (PARTITION BY host, source ORDER BY snapshot_hour) AS prev_file
+  FROM s GROUP BY host, source, snapshot_hour
 ), l AS (
-  SELECT s.*, c.content, lag(s.source_file) OVER w AS prev_file, lag(c.content) OVER w AS prev_content
-  FROM s JOIN c USING (source_file) WINDOW w AS (PARTITION BY host, source ORDER BY snapshot_hour, source_file)
+  SELECT s.*, c.content, h.prev_file, p.content AS prev_content
+  FROM s JOIN c USING (source_file) JOIN h USING (host, source, snapshot_hour)
+  LEFT JOIN c p ON p.source_file = h.prev_file
 ), ids AS (SELECT DISTINCT source_file, post_id FROM silver_posts WHERE post_id IS NOT NULL),
 n AS (
   SELECT l.source_file, count(i.post_id) AS new_posts FROM l JOIN ids i ON i.source_file = l.source_file

@@ -159,14 +159,14 @@ def instance_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rising_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts that climbed ten or more places between consecutive hot snapshots of a server."""
-    hot = _posts(spark, tables_dir).where((F.col("source") == "posts_hot") & valid_post_id())
+    hot = _posts(spark, tables_dir).where(F.col("source") == "posts_hot")
     hot = hot.withColumn("host", first_path_segment(F.col("source_file")))
     snaps = hot.select("host", "source_file", "snapshot_hour").distinct()
     w = Window.partitionBy("host").orderBy("snapshot_hour", "source_file")
     links = snaps.select("source_file", F.lag("source_file").over(w).alias("previous_file")).where(
         F.col("previous_file").isNotNull()
     )
-    positions = hot.groupBy("source_file", "post_id").agg(F.min("pos").alias("position"))
+    positions = hot.where(valid_post_id()).groupBy("source_file", "post_id").agg(F.min("pos").alias("position"))
     prev = positions.select(
         F.col("source_file").alias("previous_file"), "post_id", F.col("position").alias("previous_position")
     )
@@ -672,12 +672,12 @@ FROM a GROUP BY 1
 RISING_POSTS_SQL = f"""
 WITH h AS (
   SELECT split_part(source_file, '/', 1) AS host, source_file, snapshot_hour, post_id, pos
-  FROM silver_posts WHERE source = 'posts_hot' AND {_VALID}
+  FROM silver_posts WHERE source = 'posts_hot'
 ), s AS (SELECT DISTINCT host, source_file, snapshot_hour FROM h),
 l AS (
   SELECT source_file, lag(source_file) OVER (PARTITION BY host ORDER BY snapshot_hour, source_file) AS previous_file
   FROM s
-), p AS (SELECT source_file, post_id, min(pos) AS position FROM h GROUP BY 1, 2)
+), p AS (SELECT source_file, post_id, min(pos) AS position FROM h WHERE {_VALID} GROUP BY 1, 2)
 SELECT c.source_file, l.previous_file, c.post_id, c.position, q.position AS previous_position,
   q.position - c.position AS climb
 FROM p c JOIN l ON l.source_file = c.source_file
