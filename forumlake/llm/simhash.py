@@ -28,7 +28,6 @@ MAX_BITS = 3
 SEED = 42
 BLOCK = 20_000  # fingerprints of a cell that one task compares at once
 SMALL_CELL = 16
-LAST = 2**63 - 1  # stands for a null id
 SEGMENTS = 0x55555555  # the lower bit of each segment in half a fingerprint
 LINKS = "a bigint, b bigint, cell bigint, block int, fingerprint bigint, id bigint"
 
@@ -92,7 +91,24 @@ def near_duplicates(
 
     Two texts are linked if their fingerprints differ in at most ``max_bits``
     bits (three or fewer). Texts without words have fingerprint zero and are
-    linked like any other. A null id counts as the largest.
+    linked like any other. ``component_id`` is null if no row of the group has an id.
+    """
+    names = [id_column, "fingerprint", "component_id", *carry]
+    return _grouped(documents, id_column, text_column, shingle, max_bits, block, carry).drop("group").toDF(*names)
+
+
+def _grouped(
+    documents: DataFrame,
+    id_column: str,
+    text_column: str,
+    shingle: int = SHINGLE,
+    max_bits: int = MAX_BITS,
+    block: int = BLOCK,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """``group`` and then the columns of ``near_duplicates``, those carried as ``c0``, ``c1`` and so on.
+
+    A group is named by its least fingerprint, since ids may be null or repeated.
     """
     if max_bits > 3:
         raise ValueError("the grid finds fingerprints at most three bits apart")
@@ -104,16 +120,20 @@ def near_duplicates(
         ),
         "fingerprints",
     )
-    distinct = prints.groupBy("fingerprint").agg(F.coalesce(F.min("id"), F.lit(LAST)).alias("id"))
-    components = connected_components(similar_fingerprints(distinct, max_bits, block), "a", "b")
-    labels = distinct.join(components, F.col("id") == F.col("vertex"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    vertices = distinct.select("fingerprint", F.col("fingerprint").alias("id"))
+    components = connected_components(similar_fingerprints(vertices, max_bits, block), "a", "b")
+    groups = distinct.join(components, F.col("fingerprint") == F.col("vertex"), "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")
     )
+    firsts = groups.groupBy("group").agg(F.min("least").alias("component_id"))
+    labels = groups.drop("least").join(firsts, "group")
     return prints.join(labels, "fingerprint").select(
-        F.col("id").alias(id_column),
+        "group",
+        "id",
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        F.nullif("component_id", F.lit(LAST)).alias("component_id"),
-        *(F.col("carried")[name].alias(name) for name in carry),
+        "component_id",
+        *(F.col("carried")[name].alias(f"c{k}") for k, name in enumerate(carry)),
     )
 
 
@@ -124,9 +144,8 @@ def first_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_co
     document with one is like them.
     """
     others = [name for name in documents.columns if name != id_column]
-    grouped = near_duplicates(documents, id_column, text_column, carry=others)
-    names = ["id", "fingerprint", "component", *(f"c{k}" for k in range(len(others)))]
-    first = grouped.toDF(*names).where("id <=> component").dropDuplicates(["component"])
+    grouped = _grouped(documents, id_column, text_column, carry=others)
+    first = grouped.where("id <=> component_id").dropDuplicates(["group"])
     back = {id_column: "id", **{name: f"c{k}" for k, name in enumerate(others)}}
     return first.select(*(F.col(back[name]).alias(name) for name in documents.columns))
 

@@ -71,6 +71,29 @@ def test_groups_equal_all_pairs(spark, block):
     assert simhash.near_duplicates(df.limit(0)).collect() == []
 
 
+def test_rows_without_an_id_do_not_join_other_groups(spark):
+    rng = random.Random(3)
+
+    def near_pair():
+        """A made-up text and a copy whose fingerprint differs in one to three bits."""
+        words = [f"w{rng.randrange(10_000)}" for _ in range(300)]
+        text = " ".join(words)
+        for k in range(300):
+            copy = " ".join([*words[:k], "changed", *words[k + 1 :]])
+            if 1 <= (plain_fingerprint(text) ^ plain_fingerprint(copy)).bit_count() <= 3:
+                return text, copy
+
+    (a, near_a), (b, near_b), (c, near_c), (d, _) = (near_pair() for _ in range(4))
+    rows = [(5, a), (None, near_a), (9, b), (None, near_b), (None, c), (None, near_c), (None, d), (9, "another text")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.fingerprint, r.component_id) for r in simhash.near_duplicates(df).collect()} == {
+        (f"{plain_fingerprint(text):016x}", least)
+        for text, least in zip([text for _, text in rows], [5, 5, 9, 9, None, None, None, 9])
+    }
+    kept = [(r.doc_id, r.text) for r in simhash.first_of_each_group(df).collect()]
+    assert len(kept) == 5 and {(5, a), (9, b), (None, d), (9, "another text")} < set(kept)
+
+
 @pytest.mark.parametrize("block", [simhash.BLOCK, 20])
 def test_links_connect_dense_fingerprints(spark, block):
     rng = np.random.default_rng(4)
