@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import defaultdict
 
@@ -44,3 +45,19 @@ def test_a_window_takes_the_most_similar_documents():
     documents = [topics[k % 6][k // 6].astype(np.uint32) for k in range(48)]
     sequences = list(packing.pack_shard(documents, window=400))
     assert [len({k % 6 for k, _, _ in sequence}) for sequence in sequences] == [1] * 6
+
+
+def test_similar_documents_meet_from_the_whole_corpus(spark, tokenizer_dir):
+    """Texts of one made-up topic lie far apart, with fewer in any partition than fill a window."""
+    rng = np.random.default_rng(2)
+    vocabulary = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json").get_vocab()
+    words = sorted(token[:-4] for token in vocabulary if re.fullmatch("[a-z]{5,9}</w>", token))
+    topics = rng.permutation(words)[:200].reshape(10, 20)
+    rows = [(k, " ".join(rng.choice(topics[k % 10], 30))) for k in range(400)]
+    df = spark.createDataFrame([rows[k] for k in rng.permutation(400)], "doc_id long, text string").repartition(16)
+    pieces = packing.pack(df, f"{tokenizer_dir}/word_bpe_49k.json", window=512, shard_documents=100).collect()
+    found = defaultdict(list)
+    for piece in pieces:
+        found[piece.sequence_id].append(piece.doc_id % 10)
+    alike = sum(max(own.count(t) for t in own) for own in found.values())
+    assert alike > 0.8 * len(pieces)
