@@ -31,7 +31,6 @@ END_ID = 1
 SHARD_DOCUMENTS = 8192  # at most; shards are planned half as large, since topics differ in size
 ENCODED_DOCUMENTS = 1024  # encoded at once
 COMMON = 8  # a term in more than one of so many documents has its weights in a full row
-QUERY_TERMS = 32  # rarest terms of a seed that search for its neighbours
 K1, B = 1.2, 0.75
 TOPICS = 64
 TOPIC_BITS, TOPIC_DEPTH = 6, 10  # a document's nearest topics, nearest first, in one number
@@ -90,9 +89,8 @@ class LexicalIndex:
             self.rows[row, self.documents[own]] = self.weights[own]
 
     def scores(self, ids: np.ndarray) -> np.ndarray:
-        """BM25 score of every document for the rarest terms of ``ids``."""
+        """BM25 score of every document for all terms of ``ids``."""
         own = np.searchsorted(self.terms, np.unique(ids))
-        own = own[np.argsort(self.spread[own], kind="stable")[:QUERY_TERMS]]
         rows = self.row[own]
         rare, asked = own[rows < 0], np.zeros(len(self.rows))
         asked[rows[rows >= 0]] = 1

@@ -47,6 +47,25 @@ def test_a_window_takes_the_most_similar_documents():
     assert [len({k % 6 for k, _, _ in sequence}) for sequence in sequences] == [1] * 6
 
 
+def test_neighbours_rank_by_all_terms():
+    rng = np.random.default_rng(1)
+    documents = [(rng.zipf(1.3, 400) % 900).astype(np.uint32) for _ in range(120)]
+    spread = np.bincount(np.concatenate([np.unique(ids) for ids in documents]), minlength=900)
+    mean = np.mean([len(ids) for ids in documents])
+
+    def plain_score(seed, other):
+        score = 0
+        for term in np.intersect1d(seed, other):
+            times, rarity = np.sum(other == term), np.log(1 + (120 - spread[term] + 0.5) / (spread[term] + 0.5))
+            score += rarity * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(other) / mean))
+        return score
+
+    index, unused = packing.LexicalIndex(documents, packing.Collection.of(documents)), np.ones(120, dtype=bool)
+    for seed in documents[:10]:
+        want = np.argsort([-plain_score(seed, other) for other in documents], kind="stable")
+        assert index.neighbours(seed, unused).tolist() == want.tolist()
+
+
 def test_similar_documents_meet_from_the_whole_corpus(spark, tokenizer_dir):
     """Texts of one made-up topic lie far apart, with fewer in any partition than fill a window."""
     rng = np.random.default_rng(2)
