@@ -21,9 +21,8 @@ FURNITURE_WORDS = 25  # a longer line may mention what menus and footers say
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 
-#: A sentence's end, maybe within quotes or brackets; looked for in a line's last characters.
+#: A sentence's end, maybe within quotes or brackets and before white space.
 SENTENCE_END = r"""[.!?:;…。！？]["'»”’)\]]*\s*$"""
-TAIL_CHARACTERS = 12
 SHOUTED_MARKS = "!!"
 #: Separators between the short items of a menu.
 MENU_SEPARATORS = r"[|»›•]"
@@ -45,7 +44,7 @@ def passes_rules(line: Column, words: Column) -> Column:
     shouts = (F.length(line) - F.length(F.replace(line, F.lit(SHOUTED_MARKS), F.lit("")))) / len(SHOUTED_MARKS)
     items = F.size(F.split(line, MENU_SEPARATORS)) - 1
     return (words == 0) | (
-        ((words >= FRAGMENT_WORDS) | F.substring(line, -TAIL_CHARACTERS, TAIL_CHARACTERS).rlike(SENTENCE_END))
+        ((words >= FRAGMENT_WORDS) | line.rlike(SENTENCE_END))
         & (5 * symbols <= words)
         & (10 * shouts <= words)
         & (~line.rlike(MENU_SEPARATORS) | (5 * items <= words))

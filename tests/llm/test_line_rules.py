@@ -43,6 +43,12 @@ def test_lines_that_fail_are_removed(spark):
     assert rejected.cleaned_text == "" and not rejected.kept
 
 
+def test_short_sentences_may_end_in_blanks_and_quotes(spark):
+    lines = ["Yes, he did." + " " * 30, "Yes, he did." + "\t" * 12 + "\r", "(He did.)" + "'" * 15, "He did" + " " * 30]
+    df = spark.createDataFrame([(0, "\n".join(lines))], "doc_id long, text string")
+    assert line_rules.clean_lines(df).head().cleaned_text.split("\n") == lines[:3]
+
+
 def test_verdicts_follow_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
