@@ -17,11 +17,11 @@ from forumlake.llm.tables import read_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a recognisable language; it fills in where none was given."""
+    """Documents with letters, each with the language found in its text in place of the one given."""
     model = language_crf.learn_languages(docs)
     found = docs.withColumn("_found", language_crf.detect_language(F.col("text"), model))
     kept = found.where(F.col("_found.lang") != language_crf.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
+    return kept.withColumn("lang", F.col("_found.lang")).select(*docs.columns)
 
 
 def clean_prose(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

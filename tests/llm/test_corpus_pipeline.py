@@ -27,6 +27,15 @@ def test_stages_keep_clean_documents(spark):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_the_language_found_replaces_a_wrong_one(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    english = docs.where("lang = 'en'").orderBy("doc_id").limit(40).agg(F.array_join(F.collect_list("text"), "\n"))
+    wrong = spark.createDataFrame([(-1, english.head()[0], "de", "made up for this test", 0)], docs.schema)
+    found = corpus_pipeline.known_language(spark, docs.union(wrong), folder)
+    assert [row.lang for row in found.where("doc_id = -1").collect()] == ["en"]
+
+
 def test_odd_rows_go_through(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert corpus_pipeline.run(spark, odd).count() > 0
