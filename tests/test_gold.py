@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows, rows_of_spark
+from comparison import assert_same_rows, duckdb_rows, rows_of_spark
 
 from forumlake.plans import gold
 
