@@ -14,22 +14,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumlake.llm.memory import give_back
 from forumlake.llm.pretokens import Pretokens, pretokens
 from forumlake.llm.tables import held_out, read_table
 from forumlake.llm.words import gather, scramble
 
 UNKNOWN = "und"
-SAMPLE_DOCUMENTS = 600
-SAMPLE_CHARACTERS = 8_000  # longer documents are not learnt from
+SAMPLE_DOCUMENTS = 600  # learnt from, about as many of each language
+LEAST_DOCUMENTS = 20  # of each language, however many there are
+SAMPLE_CHARACTERS = 8_000  # learnt from a longer document: one passage, anywhere in it
 BUCKETS = 1 << 16
 LEXICON_COUNT = 3  # occurrences in the sample that put a word into the lexicon
-MAX_LANGUAGES = 200  # the most frequent ones are learnt
 ROUNDS = 25
 SPAN_WORDS = 15
 SPANS = 8
+SECTION_CHARACTERS = 250_000  # of texts, labelled at once
+BLOCK_NUMBERS = 1 << 19  # in the transition matrices held at once
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def letter_words(texts: list[str | None]) -> Iterator[Pretokens]:
     """Lower-cased runs of letters of all texts, in chunks."""
-    for chunk in pretokens(texts, (), words_only=True):
+    for chunk in pretokens(texts, (), words_only=True, limit=SECTION_CHARACTERS):
         keep = chunk.letters
         if keep.any():
             yield Pretokens(chunk.codes, chunk.begins[keep], chunk.ends[keep], chunk.row[keep])
@@ -110,24 +113,41 @@ def marginals(emissions: np.ndarray, transitions: np.ndarray, first: np.ndarray)
     """Forward-backward over one long chain that starts afresh at every ``first`` word.
 
     Returns each word's probability of each label, and the expected number of
-    transitions between labels.
+    transitions between labels. The chain goes by in blocks that hand their
+    last vector on, so memory does not grow with the square of the labels.
     """
+    count, labels = emissions.shape
+    size = max(2, BLOCK_NUMBERS // labels**2)
+    blocks = [slice(a, min(a + size, count)) for a in range(0, count, size)]
     local = np.exp(emissions - emissions.max(axis=1, keepdims=True))
-    steps = np.where(first[:, None, None], 1.0, np.exp(transitions)) * local[:, None, :]
-    labels = emissions.shape[1]
-    forward = _chain(steps)
-    backward = np.ones_like(forward)
-    backward[:-1] = _chain(steps[:0:-1].transpose(0, 2, 1))[::-1]
+    switch = np.exp(transitions)
+
+    def steps(block: slice) -> np.ndarray:
+        return np.where(first[block, None, None], 1.0, switch) * local[block, None, :]
+
+    forward, backward, pairs = np.empty_like(local), np.empty_like(local), np.zeros((labels, labels))
+    vector = np.ones(labels)
+    for block in blocks:
+        forward[block] = _chain(steps(block), vector)
+        vector = forward[block.stop - 1]
+    vector = np.ones(labels)
+    for block in reversed(blocks):
+        matrices = steps(block)
+        own = backward[block]
+        own[-1] = vector
+        own[:-1] = _chain(matrices[:0:-1].transpose(0, 2, 1), vector)[::-1]
+        vector = matrices[0] @ own[0]
+        vector = vector / vector.sum()
+        inner = np.flatnonzero(~first[block])
+        inner = inner[inner + block.start > 0]
+        joint = forward[inner + block.start - 1][:, :, None] * matrices[inner] * own[inner][:, None, :]
+        pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
     joint = forward * backward
-    chances = joint / joint.sum(axis=1, keepdims=True)
-    inner = np.flatnonzero(~first[1:]) + 1
-    pairs = forward[inner - 1][:, :, None] * steps[inner] * backward[inner][:, None, :]
-    pairs /= pairs.sum(axis=(1, 2), keepdims=True)
-    return chances, pairs.sum(axis=0).reshape(labels, labels)
+    return joint / joint.sum(axis=1, keepdims=True), pairs
 
 
-def _chain(steps: np.ndarray) -> np.ndarray:
-    """Row vectors ``v[t] = v[t-1] @ steps[t]`` up to scale, from a vector of ones.
+def _chain(steps: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Row vectors ``v[t] = v[t-1] @ steps[t]`` up to scale, from ``start``.
 
     The chain is cut into segments whose products are built side by side.
     """
@@ -142,7 +162,7 @@ def _chain(steps: np.ndarray) -> np.ndarray:
         product = product @ padded[:, k]
         product = product / product.sum(axis=(1, 2), keepdims=True)
         products[:, k] = product
-    entry = np.ones((len(padded), labels))
+    entry = np.tile(start, (len(padded), 1))
     for k in range(1, len(padded)):
         vector = entry[k - 1] @ products[k - 1, -1]
         entry[k] = vector / vector.sum()
@@ -222,17 +242,30 @@ def _spans(truth: np.ndarray) -> list[np.ndarray]:
 def learn_languages(
     documents: DataFrame, text_column: str = "text", language_column: str = "lang", sample: int = SAMPLE_DOCUMENTS
 ) -> LanguageModel:
-    """Fit a model to at most ``sample`` documents of known language, about as many of each language."""
-    known = documents.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
-        F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARACTERS)
+    """Fit a model to about ``sample`` documents of known language, as many of each language.
+
+    Every language is learnt, from ``LEAST_DOCUMENTS`` at least where it has
+    as many. A document longer than ``SAMPLE_CHARACTERS`` lends one passage
+    of that length. Rows are chosen by a hash of their text before any text
+    moves, so equal texts count once. Null texts and languages are not learnt.
+    """
+    text, language = F.col(text_column), F.col(language_column)
+    known = documents.where(text.isNotNull() & language.isNotNull()).select(
+        text.alias("text"), language.alias("lang"), F.pmod(F.xxhash64(text), F.lit(1 << 30)).alias("place")
     )
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = known.groupBy("lang").count().collect()
     if not sizes:
         return fit([], [])
-    size = F.create_map(*(F.lit(x) for row in sizes for x in (row["lang"], row["count"])))[F.col("lang")]
-    order = (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) + 1) * size
-    rows = known.where(size.isNotNull()).orderBy(order, "text", "lang").limit(sample).collect()
-    return fit([row.text for row in rows], [row.lang for row in rows])
+    each = max(-(-sample // len(sizes)), LEAST_DOCUMENTS)
+    reach = F.create_map(*(F.lit(x) for row in sizes for x in (row["lang"], (1 << 30) * min(1.0, 2 * each / row["count"]))))
+    begin = F.pmod(F.col("place"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1) + 1
+    passage = F.col("text").substr(begin.cast("int"), F.lit(SAMPLE_CHARACTERS)).alias("text")
+    near = known.where(F.col("place") < reach[F.col("lang")]).select("lang", "place", passage)
+    near = near.groupBy("lang", "place").agg(F.min("text").alias("text"))
+    order = Window.partitionBy("lang").orderBy("place")
+    rows = near.withColumn("number", F.row_number().over(order)).where(F.col("number") <= each).toPandas()
+    rows = rows.sort_values(["lang", "place"])
+    return fit(rows["text"].tolist(), rows["lang"].tolist())
 
 
 def detect_language(text: Column, model: LanguageModel) -> Column:
@@ -252,6 +285,7 @@ def detect_language(text: Column, model: LanguageModel) -> Column:
         total = shares.sum(axis=1)
         best = np.where(total > 0, shares.argmax(axis=1), len(names) - 1)
         score = np.minimum(shares.max(axis=1) / np.maximum(total, 1e-9), 1)
+        give_back()
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang", "score"])
 
     return detect.asNondeterministic()(text)  # else a filter on the result would run it twice

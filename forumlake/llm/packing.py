@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.llm.tables import read_table, stored
+from forumlake.llm.memory import give_back
+from forumlake.llm.tables import partitions, read_table, stored
 from forumlake.llm.vocabulary import read_definition, word_cache
 from forumlake.llm.words import gather
 
@@ -244,6 +245,7 @@ def pack(
                 if rests and topics:
                     places[[k for k, _ in rests]] = topics.places([piece for _, piece in rests])
                 yield _batch(part.column(0), out, [*names, "place"], pa.array(places))
+        give_back()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 36
@@ -260,11 +262,13 @@ def pack(
                     offset += size
                 number += 1
             yield _batch(own, out, names)
+        give_back()
 
     found = stored(documents.mapInArrow(pieces, f"{schema}, place bigint"), "packing-pieces")
     rests = found.where(F.col("length") < window)
     collection = _collection(rests)
-    near = rests.repartitionByRange(2 * count // shard_documents + 1, "place", "sequence_id")
+    parts = min(2 * count // shard_documents + 1, partitions(documents.sparkSession))
+    near = rests.repartitionByRange(parts, "place", "sequence_id")
     near = near.sortWithinPartitions("place", "sequence_id").select(id_column, "start", "doc_tokens", "token_ids")
     every = found.where(F.col("length") == window).drop("place").union(near.mapInArrow(packed, schema))
     return every if with_ids else every.drop("token_ids")

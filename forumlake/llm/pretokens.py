@@ -8,6 +8,7 @@ the section length and not on the longest text.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -19,7 +20,8 @@ from tokenizers import Regex, normalizers
 
 from forumlake.llm.words import hash_slices
 
-SECTION_CHARACTERS = 1_000_000
+SECTION_CHARACTERS = 500_000
+QUICK_HASH_CHARACTERS = 100
 SPACE, LETTER, NUMBER, OTHER, END = range(5)
 _SAFE_CUT = re.compile(r"(?<=\w) (?=\w)")
 _APOSTROPHE, _BLANK = ord("'"), ord(" ")
@@ -38,7 +40,12 @@ class Pretokens:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return hash_slices(self.codes, self.begins, self.ends)
+        """A 64-bit hash of each pre-token. Regular long ones would clash in the quick hash, so they get a digest."""
+        hashes = hash_slices(self.codes, self.begins, self.ends)
+        for k in np.flatnonzero(self.ends - self.begins > QUICK_HASH_CHARACTERS):
+            word = self.codes[self.begins[k] : self.ends[k]].tobytes()
+            hashes[k] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        return hashes
 
     @property
     def letters(self) -> np.ndarray:

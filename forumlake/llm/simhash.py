@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlake.llm.memory import give_back
 from forumlake.llm.tables import partitions, read_table, stored
 from forumlake.llm.words import utf8, word_chunks
 from forumlake.operators.graph import connected_components
@@ -59,6 +60,7 @@ def fingerprint(text: Column, shingle: int = SHINGLE) -> Column:
                     counts[row[heads[part]]] += np.add.reduceat(bits, heads[part] - first, axis=0, dtype=np.int32)
             total += np.bincount(row, minlength=len(texts))
         bits = (2 * counts > total[:, None]).astype(np.uint8)
+        give_back()
         return pa.array(np.packbits(bits, axis=1, bitorder="little").view(np.int64).ravel())
 
     return prints(text)

@@ -24,6 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlake.llm.memory import give_back
 from forumlake.llm.tables import partitions, read_table
 from forumlake.llm.words import Words, gather, hash_slices, same_slices, scramble, utf8, word_bounds, word_chunks
 
@@ -61,6 +62,7 @@ def repeated_passages(
             ids = batch.column("id").fill_null(LAST).to_numpy()
             for rows, words in word_chunks(utf8(batch.column("text")), overlap=window - 1):
                 yield from _cut_chunk(ids[rows], words, popular, buckets, window)
+        give_back()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, held = None, []
@@ -76,6 +78,7 @@ def repeated_passages(
                     held.append(packed.as_py())
         if held:
             yield _match_bucket(held, window)
+        give_back()
 
     strings = texts.mapInArrow(cut, f"bucket int, packed binary, {RUN}")
     return strings.repartition(partitions(spark), "bucket").sortWithinPartitions("bucket").mapInArrow(match, RUN)
@@ -126,6 +129,7 @@ def drop_repeated_passages(
                     pa.array(left, pa.binary()).cast(pa.string()) if with_text else pa.nulls(len(left), pa.string()),
                 ]
                 yield pa.RecordBatch.from_arrays([batch.column("own_id"), *columns, batch.column("carried")], names)
+        give_back()
 
     done = texts.join(found, "id", "left").select("own_id", "text", "runs", "carried").mapInArrow(apply, schema)
     return done.select(
@@ -150,8 +154,8 @@ def _popular_words(texts: DataFrame, sample: int) -> np.ndarray:
                 pairs = np.unique(np.stack([words.section, own]), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[1])], ["word"])
 
-    chosen = texts.select("text").where(F.length("text") < 20_000).limit(sample)
-    counted = chosen.mapInArrow(hashes, "word bigint").groupBy("word").count()
+    chosen = texts.select("text").sample(min(1.0, sample / max(texts.count(), 1)), seed=0)
+    counted = chosen.where(F.length("text") < 20_000).mapInArrow(hashes, "word bigint").groupBy("word").count()
     rows = counted.where(F.col("count") > max(2, FREQUENT_SHARE * sample)).select("word").toPandas()
     return np.sort(rows["word"].to_numpy(dtype=np.int64).view(np.uint64))
 

@@ -22,7 +22,7 @@ from forumlake.llm.vocabulary import PairTable, read_definition, word_cache
 
 TOKEN_LIMIT = 1024
 SAMPLE_DOCUMENTS = 2_000
-SAMPLE_CHARACTERS = 20_000  # of each sampled document at most; longer ones are not sampled
+SAMPLE_CHARACTERS = 20_000  # longer documents are not sampled
 FREQUENT_PIECES = 20_000
 UNKNOWN = -1
 
@@ -77,8 +77,8 @@ def _frequent_pieces(documents: DataFrame, text_column: str, definition: str, sa
                 columns = hashes.view(np.int64), cache.sizes[places], counts
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["piece", "tokens", "times"])
 
-    texts = documents.select(F.col(text_column).alias("text")).where(F.length("text") < SAMPLE_CHARACTERS)
-    counted = texts.limit(sample).mapInArrow(pieces, "piece bigint, tokens bigint, times bigint")
+    texts = documents.select(F.col(text_column).alias("text")).sample(min(1.0, sample / max(documents.count(), 1)), seed=0)
+    counted = texts.where(F.length("text") < SAMPLE_CHARACTERS).mapInArrow(pieces, "piece bigint, tokens bigint, times bigint")
     most = counted.groupBy("piece", "tokens").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "piece")
     rows = most.limit(size).toPandas()
     return PairTable(rows["piece"].to_numpy(np.int64).view(np.uint64), rows["tokens"].to_numpy(np.int64), UNKNOWN)

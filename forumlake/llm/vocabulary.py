@@ -114,7 +114,7 @@ class WordCache:
     word. The cache starts afresh beyond ``limit`` words.
     """
 
-    def __init__(self, vocabulary: Vocabulary, encode: Encoder | None = None, limit: int = 1_500_000):
+    def __init__(self, vocabulary: Vocabulary, encode: Encoder | None = None, limit: int = 600_000):
         self.vocabulary, self.encode, self.limit = vocabulary, encode or vocabulary.encode, limit
         self._clear()
 

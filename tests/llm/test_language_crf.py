@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -33,6 +34,33 @@ def test_marginals_equal_enumeration():
     assert np.allclose(chances, want) and np.allclose(pairs, want_pairs)
 
 
+def test_blocks_hand_their_last_vector_on(monkeypatch):
+    rng = np.random.default_rng(1)
+    chain = rng.normal(size=(500, 4)), rng.normal(size=(4, 4)), rng.random(500) < 0.02
+    whole = language_crf.marginals(*chain)
+    monkeypatch.setattr(language_crf, "BLOCK_NUMBERS", 16 * 7)
+    assert all(np.allclose(a, b) for a, b in zip(language_crf.marginals(*chain), whole))
+
+
+def test_forty_languages_are_all_learnt_in_bounded_memory(spark):
+    """Made-up languages, each with words of its own; one occurs in long documents only."""
+    rng = np.random.default_rng(2)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    words = [["".join(rng.choice(letters, rng.integers(3, 9))) for _ in range(30)] for _ in range(40)]
+    text = lambda k, size: " ".join(rng.choice(words[k], size))
+    rows = [(text(k, 3_000 if k == 3 else 20), f"l{k}") for k in range(40) for _ in range(2 if k == 3 else 12)]
+    model = language_crf.learn_languages(spark.createDataFrame(rows + [(None, "l0"), ("x", None)], "text string, lang string"))
+    assert len(model.languages) == 40
+    long = " ".join(text(k, 5_000) for k in (3, 30))
+    tracemalloc.start()
+    chunks = [model.word_probabilities(chunk).argmax(axis=1) for chunk in language_crf.letter_words([long])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    found = [model.languages[k] for k in np.concatenate(chunks)]
+    assert np.mean([a == b for a, b in zip(found, ["l3"] * 5_000 + ["l30"] * 5_000)]) > 0.95
+
+
 def test_a_text_may_switch():
     english = "the ship was late and the people on the pier had waited for it since the morning with their children"
     german = "das schiff kam zu spät und die leute auf dem steg warteten schon seit dem morgen mit ihren kindern darauf"

@@ -39,6 +39,17 @@ def test_ids_equal_the_library_also_when_the_cache_is_full(odd_texts, tokenizer_
             at += count
 
 
+def test_long_words_of_one_hash_keep_their_own_ids(tokenizer_dir):
+    """Two made-up words whose letters alternate so regularly that sums of powers cannot tell them apart."""
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    library = Tokenizer.from_file(path)
+    words = ["".join("ab"[(k.bit_count() + flip) % 2] for k in range(1024)) for flip in (0, 1)]
+    with open(path, encoding="utf-8") as source:
+        cache = WordCache(Vocabulary(source.read()))
+    for word in words:
+        assert cache.encode_texts([word])[0].tolist() == library.encode(word).ids
+
+
 def test_long_texts_are_cut_between_pieces():
     text = "it's  a test, isn't it? \n\n Yes it is 12 34 " * 50
     whole = [piece for chunk in pretokens([text], (), False) for piece in chunk.strings(slice(None))]
