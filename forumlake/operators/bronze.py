@@ -23,6 +23,7 @@ USED = "used"
 UNPARSABLE = "unparsable"
 SUPERSEDED = "superseded"
 NO_LISTING = "no_listing"
+REJECTED = "rejected"
 
 
 def parse_payloads(files: DataFrame) -> DataFrame:

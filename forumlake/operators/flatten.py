@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.contracts import COMMUNITY_BASE, POST_BASE
+from forumlake.functions.time import parse_iso
 
 
 def node(v: Column, path: str) -> Column:
@@ -143,3 +144,67 @@ def flatten_communities(views: DataFrame, keep: list[str]) -> DataFrame:
     return views.where(name.isNotNull() & first).select(
         *keep, *[fields[n].cast(t).alias(n) for n, t in COMMUNITY_BASE]
     )
+
+
+# JSON paths of the base columns, by the type that their values must have.
+POST_PATHS = {
+    "STRING": {
+        "title": "$.post.name", "body": "$.post.body", "url": "$.post.url", "community_name": "$.community.name",
+        "creator_name": "$.creator.name", "published_date": "$.post.published",
+    },
+    "BIGINT": {
+        "post_id": "$.post.id", "community_id": "$.community.id", "creator_id": "$.creator.id",
+        "score": "$.counts.score", "num_comments": "$.counts.comments", "upvotes": "$.counts.upvotes",
+        "downvotes": "$.counts.downvotes",
+    },
+    "BOOLEAN": {
+        "is_nsfw": "$.post.nsfw", "featured_community": "$.post.featured_community",
+        "featured_local": "$.post.featured_local",
+    },
+    "OBJECT": {"creator": "$.creator", "counts": "$.counts"},
+}
+COMMUNITY_PATHS = {
+    "STRING": {
+        "community_name": "$.community.name", "title": "$.community.title", "description": "$.community.description",
+        "url": "$.community.actor_id", "published_date": "$.community.published", "icon": "$.community.icon",
+        "banner": "$.community.banner",
+    },
+    "BIGINT": {
+        "subscribers": "$.counts.subscribers", "posts_count": "$.counts.posts", "comments_count": "$.counts.comments",
+        "users_active_week": "$.counts.users_active_week",
+    },
+    "BOOLEAN": {"is_nsfw": "$.community.nsfw"},
+    "OBJECT": {"counts": "$.counts"},
+}
+
+
+def view_faults(view: Column, entity: str) -> Column:
+    """Names of the columns whose value in a view has the wrong JSON type, and ``published_date`` if it is no time.
+
+    Absent and null values are fine, but for the publication time.
+    """
+    paths = POST_PATHS if entity == "posts" else COMMUNITY_PATHS
+    faults = []
+    for wanted, columns in paths.items():
+        for name, path in columns.items():
+            found = json_type(view, path)
+            wrong = ~(found.startswith(wanted) | (found == "VOID"))
+            if name == "published_date":
+                wrong = F.coalesce(wrong, F.lit(False)) | parse_iso(text_or_empty(view, path)).isNull()
+            faults.append(F.when(wrong, F.lit(name)))
+    return F.array_compact(F.array(*faults))
+
+
+def kept_views(listing: Column, entity: str) -> Column:
+    """The views of a listing that become rows: whole posts, or the first view of each community name."""
+    if entity == "posts":
+        return F.filter(listing, valid_post_view)
+    names = F.transform(listing, community_name_of)
+    return F.filter(listing, lambda view, k: F.array_position(names, community_name_of(view)) == k + 1)
+
+
+def listing_faults(listing: Column, entity: str) -> Column:
+    """Every column at fault in any kept view of a listing, once each, in ascending order."""
+    return F.array_sort(
+        F.array_distinct(F.flatten(F.transform(kept_views(listing, entity), lambda view: view_faults(view, entity))))
+    )

@@ -9,7 +9,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions import enrich as E
@@ -426,34 +426,38 @@ def post_engagement_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).dropDuplicates(["source_file", "pos"])
 
 
-def silver_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver post rows whose stored derived columns disagree with their base columns."""
-    p = _posts(spark, tables_dir)
+def derived_columns() -> dict[str, Column]:
+    """What each derived column of a silver post row must hold, from the row's other columns."""
     published = parse_iso(F.col("published_date"))
     processed = F.col("processed_at").try_cast("timestamp")
-    tag_seg = F.split_part(F.col("source_file"), F.lit("/"), F.lit(3))
-    checks = {
-        "engagement_ratio": ("double", F.col("engagement_ratio"),
-                             E.engagement_ratio(F.col("upvotes"), F.col("downvotes"))),
-        "comment_density": ("double", F.col("comment_density"),
-                            E.comment_density(F.col("num_comments"), F.col("score"))),
-        "content_type": ("string", F.col("content_type"), E.content_type(F.col("url"))),
-        "body_length": ("string", F.col("body_length").cast("string"), code_points(F.col("body")).cast("string")),
-        "created_date": ("string", F.col("created_date"), utc_date_text(published)),
-        "age_hours": ("double", F.col("age_hours"), whole_hours(published, processed).cast("double")),
-        "source": ("string", F.col("source"), F.concat(F.lit("posts_"), tag_seg)),
+    return {
+        "engagement_ratio": E.engagement_ratio(F.col("upvotes"), F.col("downvotes")),
+        "comment_density": E.comment_density(F.col("num_comments"), F.col("score")),
+        "content_type": E.content_type(F.col("url")),
+        "body_length": code_points(F.col("body")).cast("bigint"),
+        "created_date": utc_date_text(published),
+        "age_hours": whole_hours(published, processed).cast("double"),
+        "source": F.concat(F.lit("posts_"), F.split_part(F.col("source_file"), F.lit("/"), F.lit(3))),
     }
+
+
+def same_value(name: str, stored: Column, expected: Column) -> Column:
+    """Whether a stored derived column is right; ratios and ages may differ by rounding."""
+    if name not in ("engagement_ratio", "comment_density", "age_hours"):
+        return stored.eqNullSafe(expected)
+    close = F.abs(stored - expected) <= F.lit(1e-9) * F.greatest(F.abs(stored), F.abs(expected))
+    return (stored.isNull() & expected.isNull()) | F.coalesce(close | (stored == expected), F.lit(False))
+
+
+def silver_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver post rows whose stored derived columns disagree with their base columns."""
+    p = _posts(spark, tables_dir)
     diffs = []
-    for name, (kind, stored, expected) in checks.items():
-        if kind == "double":
-            close = F.abs(stored - expected) <= F.lit(1e-9) * F.greatest(F.abs(stored), F.abs(expected))
-            same = (stored.isNull() & expected.isNull()) | F.coalesce(close | (stored == expected), F.lit(False))
-        else:
-            same = stored.eqNullSafe(expected)
-        diffs.append(
-            F.when(~same, F.struct(F.lit(name).alias("column_name"), stored.cast("string").alias("stored"),
-                                   expected.cast("string").alias("expected")))
-        )
+    for name, expected in derived_columns().items():
+        stored = F.col(name)
+        found = F.struct(F.lit(name).alias("column_name"), stored.cast("string").alias("stored"),
+                         expected.cast("string").alias("expected"))
+        diffs.append(F.when(~same_value(name, stored, expected), found))
     # One scan: every row yields its list of differing columns, exploded once.
     found = p.select("source_file", "pos", F.filter(F.array(*diffs), lambda d: d.isNotNull()).alias("d"))
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forumlake import contracts as C
 from forumlake.operators import bronze as B
 from forumlake.operators import enrich as E
-from forumlake.operators.flatten import first_of_each_name, flatten_communities, flatten_posts
+from forumlake.operators.flatten import first_of_each_name, flatten_communities, flatten_posts, listing_faults
 from forumlake.operators.quality import fill_defaults, quality_gate
 from forumlake.session import new_work_dir, prepare, read_table
 from forumlake.sources import lake
@@ -31,6 +31,13 @@ def classified_files(files: DataFrame, entity: str) -> DataFrame:
     return B.classify_snapshot_files(files, entity)
 
 
+def reject_faulty_files(classified: DataFrame, entity: str) -> DataFrame:
+    """Add ``bad_fields`` of every used file; where there are any, the file's status becomes ``rejected``."""
+    faults = F.when(F.col("status") == B.USED, listing_faults(F.col("listing"), entity))
+    found = classified.withColumn("bad_fields", F.coalesce(faults, F.array().cast("array<string>")))
+    return found.withColumn("status", F.when(F.size("bad_fields") > 0, F.lit(B.REJECTED)).otherwise(F.col("status")))
+
+
 def flat_views(classified: DataFrame, entity: str) -> DataFrame:
     """Base columns of every view that survives the per-listing drops.
 
@@ -108,6 +115,7 @@ def write_silver(
     keep_text_posts: bool = False,
     extra_touched: list[tuple] = (),
     full_rebuild: bool = False,
+    reject_faulty: bool = False,
 ) -> None:
     """Build silver for ``files`` and write it under ``<lake_root>/silver/<entity>``.
 
@@ -116,8 +124,14 @@ def write_silver(
     hold those hours' files of every server. Unusable files are written beside
     the lake under ``<lake_root>/quarantine/<entity>`` with their reason and
     payload, in partitions that are replaced in the same way.
+
+    With ``reject_faulty`` one value of a wrong type, or one unreadable
+    publication time, sets its whole file aside and leaves the hour empty.
     """
-    classified = classified_files(files, entity).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classified_files(files, entity)
+    if reject_faulty:
+        classified = reject_faulty_files(classified, entity)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = silver_rows(flat_views(classified, entity), entity, as_of, run_id, threshold, keep_text_posts)
         rows = rows.withColumns(lake.hour_partition_columns())
@@ -150,8 +164,12 @@ def _write_quarantine(
     Replaces the ``touched`` partitions, or everything where none are given.
     """
     root = f"{lake_root}/quarantine/{entity}"
+    reason = F.col("status")
+    if "bad_fields" in classified.columns:
+        named = F.concat(reason, F.lit(": "), F.array_join("bad_fields", ", "))
+        reason = F.when(reason == B.REJECTED, named).otherwise(reason)
     rows = classified.where(F.col("status") != B.USED).select(
-        "file_key", "entity", "snapshot_hour", "written_at", F.col("status").alias("reason"), "payload",
+        "file_key", "entity", "snapshot_hour", "written_at", reason.alias("reason"), "payload",
         F.lit(run_id).alias("run_id"), "tag",
     ).withColumns(lake.hour_partition_columns())
     if touched is None:
@@ -197,6 +215,32 @@ def silver_communities_job(spark: SparkSession, tables_dir: str, lake_root: str
     return _silver_job(spark, tables_dir, "communities", lake_root, as_of, run_id)
 
 
+def strict_silver_job(spark: SparkSession, tables_dir: str, lake_root: str | None = None,
+                      as_of: str = DEFAULT_AS_OF, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Build silver of both entities from faultless files alone; one row for each file with a listing.
+
+    ``accepted`` files are written like any other build writes them, and
+    ``rows_out`` counts their rows. The others go to quarantine with their
+    ``bad_fields``, and their hours stay empty.
+    """
+    prepare(spark)
+    root = lake_root or new_work_dir(spark, "lake")
+    files = read_table(spark, tables_dir, "snapshot_files")
+    reports = []
+    for entity in C.ENTITIES:
+        write_silver(files, entity, root, as_of, run_id, full_rebuild=True, reject_faulty=True)
+        judged = reject_faulty_files(classified_files(files, entity), entity)
+        judged = judged.where(F.col("status").isin(B.USED, B.REJECTED)).select("file_key", "entity", "status", "bad_fields")
+        written = read_silver(spark, root, entity).groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+        reports.append(
+            judged.join(written, F.col("file_key") == F.col("source_file"), "left").select(
+                "file_key", "entity", (F.col("status") == B.USED).alias("accepted"), "bad_fields",
+                F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_out"),
+            )
+        )
+    return reports[0].unionByName(reports[1])
+
+
 def build_silver_hours(spark: SparkSession, bronze_root: str, lake_root: str, hours: list,
                        as_of: str = DEFAULT_AS_OF, run_id: str = DEFAULT_RUN_ID) -> None:
     """The scheduled hourly build: rebuild silver for ``hours`` from those hours' bronze only.

@@ -127,9 +127,34 @@ def replies_as_snapshots(replies: DataFrame, file_name: str = "data.json") -> Da
     return ok.select(key.alias("file_key"), t.alias("written_at"), "payload")
 
 
+class FailedPollError(RuntimeError):
+    """Raised when a server did not give a feed; names every such poll."""
+
+
+def require_every_reply(replies: DataFrame) -> None:
+    """Stop a run unless every poll brought JSON."""
+    status = F.when(F.col("status") != "ok", F.col("status")).when(
+        F.try_parse_json("payload").isNull(), F.lit("error: reply is not JSON")
+    )
+    poll = F.concat_ws("/", "host", "entity", "tag")
+    failed = replies.select(poll.alias("poll"), status.alias("why")).where("why is not null").orderBy("poll").collect()
+    if failed:
+        raise FailedPollError("; ".join(f"{row.poll} ({row.why})" for row in failed))
+
+
 def ingest(spark: SparkSession, servers: list[str], feed_config: DataFrame, bronze_root: str,
-           transport: str = "http", fetched_at: str | None = None) -> DataFrame:
-    """Poll all feeds and land the replies in the bronze lake; return the replies with status."""
-    replies = poll_feeds(spark, servers, feed_config, transport, fetched_at).persist()
+           transport: str = "http", fetched_at: str | None = None, stop_on_failure: bool = False) -> DataFrame:
+    """Poll all feeds and land the replies in the bronze lake; return the replies with status.
+
+    With ``stop_on_failure`` all replies are judged before any is landed, and
+    one failed poll raises :class:`FailedPollError`.
+    """
+    replies = poll_feeds(spark, servers, feed_config, transport, fetched_at)
+    if stop_on_failure:
+        # A lost executor must not poll again: a second reply could differ from the one judged.
+        replies = replies.checkpoint()
+        require_every_reply(replies)
+    else:
+        replies = replies.persist()
     bronze_lake.land_snapshots(replies_as_snapshots(replies), bronze_root)
     return replies
