@@ -43,6 +43,42 @@ def latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_opinions(_ratings(spark, tables_dir))
 
 
+# Most liked communities of one rater that a task pairs with the rater's others at once.
+LIKES_PER_CHUNK = 256
+
+
+def also_liked(opinions: DataFrame, k: int = 10, chunk: int = LIKES_PER_CHUNK) -> DataFrame:
+    """For each community the ``k`` others with the most similar set of likers; at least two must like both.
+
+    A rater's likes are cut into chunks, and every like meets each chunk by
+    itself, so the pairs of a very active rater are made by many tasks.
+    """
+    likes = opinions.where("liked").select("rater_id", F.struct(*PAIR).alias("community"))
+    chunks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("rater_id")) / chunk).cast("int")
+    likes = likes.withColumn("chunks", chunks)
+    each = likes.select("rater_id", "community", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+    others = likes.select(
+        "rater_id", F.col("community").alias("other"), F.pmod(F.xxhash64("community"), "chunks").cast("int").alias("chunk")
+    )
+    both = each.join(others, ["rater_id", "chunk"]).where(F.col("community") < F.col("other"))
+    both = both.groupBy("community", "other").agg(F.count(F.lit(1)).alias("n_both")).where("n_both >= 2")
+    likers = likes.groupBy("community").agg(F.count(F.lit(1)).alias("likers"))
+    sized = both.join(likers, "community").join(likers.select(F.col("community").alias("other"), F.col("likers").alias("others")), "other")
+    sized = sized.withColumn("similarity", F.col("n_both") / (F.col("likers") + F.col("others") - F.col("n_both")))
+    values = ["n_both", "similarity"]
+    ways = sized.select("community", "other", *values).union(sized.select("other", "community", *values))
+    best = Window.partitionBy("community").orderBy(F.desc("similarity"), F.desc("n_both"), "other")
+    return ways.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "community.*", "rank", F.col("other.community_name").alias("other_name"),
+        F.col("other.instance").alias("other_instance"), *values,
+    )
+
+
+def also_liked_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten communities to show beside each liked one, by what its likers like too."""
+    return also_liked(latest_opinions(_ratings(spark, tables_dir)))
+
+
 def rating_readiness(spark: SparkSession, tables_dir: str, cold: int = 30, warm: int = 50) -> DataFrame:
     """Whether each rater has enough ratings for cold- or warm-start recommendations."""
     lat = latest_opinions(_ratings(spark, tables_dir))
@@ -273,3 +309,21 @@ SELECT p.instance, count(*) AS n_pairs, count(k.community_name) AS n_known,
 FROM p LEFT JOIN k ON k.community_name = p.community_name AND k.instance = p.instance
 GROUP BY 1
 """
+
+ALSO_LIKED_SQL = """
+WITH o AS (SELECT rater_id, community_name, instance, arg_max(liked, (rated_at, rating_id)) AS liked
+  FROM community_ratings GROUP BY 1, 2, 3),
+l AS (SELECT * FROM o WHERE liked),
+n AS (SELECT community_name, instance, count(*) AS n FROM l GROUP BY 1, 2),
+p AS (SELECT a.community_name, a.instance, b.community_name AS other_name, b.instance AS other_instance,
+    count(*) AS n_both
+  FROM l a JOIN l b ON a.rater_id = b.rater_id AND (a.community_name <> b.community_name OR a.instance <> b.instance)
+  GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2),
+s AS (SELECT p.*, n_both / (a.n + b.n - n_both) AS similarity FROM p
+  JOIN n a ON a.community_name = p.community_name AND a.instance = p.instance
+  JOIN n b ON b.community_name = other_name AND b.instance = other_instance),
+r AS (SELECT *, row_number() OVER (PARTITION BY community_name, instance
+  ORDER BY similarity DESC, n_both DESC, other_name, other_instance) AS rank FROM s)
+SELECT community_name, instance, CAST(rank AS INTEGER) AS rank, other_name, other_instance, n_both, similarity
+FROM r WHERE rank <= 10
+"""

@@ -1,17 +1,16 @@
 """Community recommendations from description embeddings.
 
-* **Embeddings.** Each (community, server) gets a hashed TF-IDF vector of its
-  latest description (its title when the description is empty): terms are
-  runs of letters and digits, hashed into ``dims`` buckets, weighted by
-  inverse document frequency over all communities, L2-normalised. All of it
-  is Spark aggregation.
+* **Embeddings.** Each (community, server) gets the vector of its latest
+  description (its title when the description is empty) from the stored table
+  of embeddings. Buckets are then weighted by inverse document frequency over
+  all communities, and the vector is L2-normalised.
 * **Preferences.** Cold start (30+ current opinions): the mean vector of
   liked communities. Warm start (50+): mean of liked minus mean of disliked.
-* **Scoring without pairs.** The preference matrix is broadcast in chunks of
-  bounded size; every task scores its own communities against a chunk with
-  one matrix product and keeps, per rater, only its best ``k + rated``
-  candidates. Dropping rated pairs from those and taking the best ``k`` per
-  rater is exact, and no rater-by-community row is ever materialised.
+* **Scoring in blocks.** Every block of raters meets every block of
+  communities in one task, which takes one matrix product and keeps, per
+  rater, only the best ``k + rated`` candidates. Dropping rated pairs from
+  those and taking the best ``k`` per rater is exact, and no
+  rater-by-community row is ever materialised.
 """
 
 from __future__ import annotations
@@ -23,28 +22,24 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.text import has_visible_char
 from forumlake.operators.ordered import SIGHTING_ORDER, last_by
+from forumlake.plans.embeddings import DIMS, with_embeddings
 from forumlake.plans.ratings import latest_opinions
 from forumlake.session import prepare, read_table
 
 PAIR = ["community_name", "instance"]
-TERM_SPLIT = r"[^\p{L}\p{N}]+"
-DIMS = 512
-# Largest preference chunk broadcast at once, in matrix cells (rows x dims).
-MAX_BROADCAST_CELLS = 4_000_000
+# Expected raters, and communities, of a block.
+BLOCK_ROWS = 2048
 
 
-def description_embeddings(communities: DataFrame, dims: int = DIMS) -> DataFrame:
+def description_embeddings(communities: DataFrame, dims: int = DIMS, table: str | None = None) -> DataFrame:
     """``community_name, instance, idx array<int>, w array<double>``: sparse unit vectors."""
     latest = communities.where(has_visible_char(F.col("community_name"))).groupBy(*PAIR).agg(
         last_by(["description", "title"], SIGHTING_ORDER, "l")
     )
     text = F.when(F.col("l.description") != "", F.col("l.description")).otherwise(F.col("l.title"))
-    terms = latest.select(*PAIR, F.explode(F.split(F.lower(text), TERM_SPLIT)).alias("term")).where(
-        F.length("term") >= 2
-    )
-    tf = terms.groupBy(*PAIR, F.pmod(F.xxhash64("term"), F.lit(dims)).cast("int").alias("idx")).agg(
-        F.count(F.lit(1)).alias("tf")
-    )
+    tf = with_embeddings(latest.select(*PAIR, text.alias("text")), table, dims).select(
+        *PAIR, F.posexplode("embedding").alias("idx", "tf")
+    ).where("tf > 0")
     n_docs = latest.count()
     df = tf.groupBy("idx").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1)) + 1
@@ -98,66 +93,48 @@ def _dense(idx_lists, w_lists, dims: int) -> np.ndarray:
     return m
 
 
-def _score_chunk(embeddings: DataFrame, prefs: pd.DataFrame, k: int, dims: int) -> DataFrame:
-    spark = embeddings.sparkSession
-    p = _dense(prefs["idx"].tolist(), prefs["w"].tolist(), dims)
-    norms = np.linalg.norm(p, axis=1, keepdims=True)
-    p = np.divide(p, norms, out=np.zeros_like(p), where=norms > 0)
-    raters = prefs["rater_id"].to_numpy(dtype=np.int64)
-    keep = (k + prefs["n_rated"].to_numpy(dtype=np.int64)).astype(np.int64)
-    shared = spark.sparkContext.broadcast((p, raters, keep))
-
-    def score(batches):
-        mat, ids, limits = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            e = _dense(pdf["idx"].tolist(), pdf["w"].tolist(), dims)
-            s = mat @ e.T
-            out_r, out_c, out_s = [], [], []
-            for j in range(len(ids)):
-                row = s[j]
-                lim = int(min(limits[j], row.shape[0]))
-                top = np.argpartition(-row, lim - 1)[:lim] if lim < row.shape[0] else np.arange(row.shape[0])
-                out_r.append(np.full(top.shape[0], ids[j], dtype=np.int64))
-                out_c.append(top)
-                out_s.append(row[top])
-            if not out_r:
-                continue
-            r = np.concatenate(out_r)
-            c = np.concatenate(out_c)
-            yield pd.DataFrame(
-                {
-                    "rater_id": r,
-                    "community_name": pdf["community_name"].to_numpy()[c],
-                    "instance": pdf["instance"].to_numpy()[c],
-                    "score": np.concatenate(out_s),
-                }
-            )
-
-    schema = "rater_id bigint, community_name string, instance string, score double"
-    return embeddings.mapInPandas(score, schema)
+def best_of_blocks(preferences: DataFrame, embeddings: DataFrame, k: int, dims: int,
+                   block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For each rater, the ``k + n_rated`` nearest communities of every block."""
+    n_rater = preferences.count() // block_rows + 1
+    n_community = embeddings.count() // block_rows + 1
+
+    def dealt(df: DataFrame, key: list[str], own: str, parts: int, other: str, times: int) -> DataFrame:
+        block = F.pmod(F.xxhash64(*key), F.lit(parts)).alias(own)
+        return df.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(times - 1))).alias(other))
+
+    def score(raters: pd.DataFrame, communities: pd.DataFrame) -> pd.DataFrame:
+        if raters.empty or communities.empty:
+            return pd.DataFrame(columns=["rater_id", *PAIR, "score"], dtype=object)
+        p = _dense(raters["idx"], raters["w"], dims)
+        norms = np.linalg.norm(p, axis=1, keepdims=True)
+        p = np.divide(p, norms, out=np.zeros_like(p), where=norms > 0)
+        scores = p @ _dense(communities["idx"], communities["w"], dims).T
+        limits = np.minimum(k + raters["n_rated"].to_numpy(), len(communities))
+        best = [np.argpartition(-row, limit - 1)[:limit] for row, limit in zip(scores, limits)]
+        chosen = np.concatenate(best)
+        return pd.DataFrame({
+            "rater_id": np.repeat(raters["rater_id"].to_numpy(), limits),
+            "community_name": communities["community_name"].to_numpy()[chosen],
+            "instance": communities["instance"].to_numpy()[chosen],
+            "score": np.concatenate([row[own] for row, own in zip(scores, best)]),
+        })
+
+    left = dealt(preferences, ["rater_id"], "rater_block", n_rater, "community_block", n_community)
+    right = dealt(embeddings, PAIR, "community_block", n_community, "rater_block", n_rater)
+    blocks = ["rater_block", "community_block"]
+    return left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInPandas(
+        score, "rater_id bigint, community_name string, instance string, score double"
+    )
 
 
 def recommend(ratings: DataFrame, communities: DataFrame, mode: str, min_rated: int, k: int = 10,
-              dims: int = DIMS) -> DataFrame:
+              dims: int = DIMS, table: str | None = None) -> DataFrame:
     """Top ``k`` unrated communities per eligible rater, by cosine to the preference vector."""
     opinions = latest_opinions(ratings).select("rater_id", *PAIR, "liked")
-    emb = description_embeddings(communities, dims).persist()
-    prefs = preference_vectors(opinions, emb, mode, min_rated)
-    # Preference vectors are fetched chunk by chunk; each chunk is bounded by
-    # MAX_BROADCAST_CELLS before it is broadcast to the scoring tasks.
-    rows_per_chunk = max(1, MAX_BROADCAST_CELLS // dims)
-    ids = [r[0] for r in prefs.select("rater_id").orderBy("rater_id").collect()]
-    parts = []
-    for start in range(0, len(ids), rows_per_chunk):
-        chunk_ids = ids[start:start + rows_per_chunk]
-        chunk = prefs.where(F.col("rater_id").isin(chunk_ids)).toPandas()
-        parts.append(_score_chunk(emb, chunk, k, dims))
-    schema = "rater_id bigint, community_name string, instance string, score double"
-    scored = parts[0] if parts else ratings.sparkSession.createDataFrame([], schema)
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
+    emb = description_embeddings(communities, dims, table).persist()
+    prefs = preference_vectors(opinions, emb, mode, min_rated).persist()
+    scored = best_of_blocks(prefs, emb, k, dims)
     rated = ratings.select("rater_id", *PAIR).distinct()
     fresh = scored.join(rated, ["rater_id", *PAIR], "left_anti")
     w = Window.partitionBy("rater_id").orderBy(F.col("score").desc(), *PAIR)

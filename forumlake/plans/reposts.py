@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlake.functions.text import words_of
 from forumlake.operators.ordered import SIGHTING_ORDER, order_struct, valid_post_id
 from forumlake.operators.similarity import similar_sets
 from forumlake.session import prepare, read_table
@@ -13,11 +14,6 @@ MIN_WORDS = 20
 SHARED_PERCENT = 80
 
 
-def words_of(text: Column) -> Column:
-    """Lower-cased runs of Unicode letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{Nd}]+"), lambda word: word != "")
-
-
 def word_triples(words: Column) -> Column:
     """Distinct runs of three consecutive words as 64-bit hashes, in ascending order."""
     at = F.sequence(F.lit(1), F.size(words) - 2)
