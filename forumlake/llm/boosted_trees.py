@@ -20,7 +20,7 @@ from forumlake.llm.tables import held_out, read_table
 from forumlake.llm.words import hash_slices, scramble, utf8, word_chunks
 
 SAMPLE_ROWS = 20_000
-SAMPLE_CHARACTERS = 50_000  # longer texts are not learnt from
+RUN_WORDS = 1_000
 TREES = 60
 DEPTH = 4
 BINS = 64
@@ -107,7 +107,8 @@ def _best_cuts(
 def statistics(texts: pa.Array) -> np.ndarray:
     """Features of each whole text, in the order of ``FEATURES``; an empty or null text has zeros.
 
-    Distinct words and pairs are counted within sections of two megabytes.
+    Distinct words and pairs are counted within each run of ``RUN_WORDS``
+    words, so their share does not fall as a text of one kind grows.
     """
     total = np.zeros((len(texts), 12))
     longest = np.zeros(len(texts))
@@ -121,15 +122,18 @@ def statistics(texts: pa.Array) -> np.ndarray:
         counts = [np.add.reduceat(kinds == k, starts[:-1], dtype=np.int64) for k in range(1, 7)]
         sizes = np.diff(starts) - 1
         own = hash_slices(data, starts[:-1], starts[1:])
+        run = (words.position // RUN_WORDS).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        run += row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         within = row[1:] == row[:-1]
         same = (own[1:] == own[:-1]) & within
         pair = (own[1:] * np.uint64(3) + own[:-1])[within]
         columns = [np.ones(len(row)), sizes, *counts, np.append(False, same)]
         for k, column in enumerate(columns):
             total[:, k] += np.bincount(row, column, len(texts))
-        for k, (values, of) in enumerate(((own, row), (pair, row[1:][within])), start=len(columns)):
-            _, distinct = np.unique(scramble(values + of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
-            total[:, k] += np.bincount(of[distinct], minlength=len(texts))
+        later = np.append(False, within)
+        for k, (values, at) in enumerate(((own, slice(None)), (pair, later)), start=len(columns)):
+            _, distinct = np.unique(scramble(values + run[at]), return_index=True)
+            total[:, k] += np.bincount(row[at][distinct], minlength=len(texts))
         np.maximum.at(longest, row, sizes)
     lines = np.array([np.count_nonzero(text == 10) + 1 for text in raw])
     n, letters, capitals, digits, symbols, marks, stops, non_ascii, same, distinct, pairs, _ = total.T
@@ -154,10 +158,14 @@ def learn_quality(
     label_column: str = "quality",
     sample_rows: int = SAMPLE_ROWS,
 ) -> Forest:
-    """Grow a forest on at most ``sample_rows`` labelled documents, chosen by a hash of their id."""
+    """Grow a forest on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
+
+    Of several labels for one id the lowest counts. Rows without an id or a
+    label teach nothing.
+    """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
-    marks = marks.dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    marks = marks.dropna().groupBy("id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +174,7 @@ def learn_quality(
                 [batch.column("id"), rows.cast(pa.list_(pa.float64())), batch.column("label")], ["id", "row", "label"]
             )
 
-    chosen = texts.where(F.length("text") <= SAMPLE_CHARACTERS).join(F.broadcast(marks), "id").select("id", "text", "label")
+    chosen = texts.join(F.broadcast(marks), "id").select("id", "text", "label")
     kind = texts.schema["id"].dataType.simpleString()
     sample = chosen.mapInArrow(measure, f"id {kind}, row array<double>, label double").toPandas().sort_values("id", kind="stable")
     rows = np.stack(sample["row"].to_numpy()) if len(sample) else np.zeros((0, len(FEATURES)))

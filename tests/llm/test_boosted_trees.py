@@ -40,6 +40,18 @@ def test_statistics_do_not_depend_on_neighbours():
     assert np.allclose(together, alone) and not together[1, 0]
 
 
+def test_a_long_text_has_the_statistics_of_its_half():
+    rng = np.random.default_rng(1)
+    words = [f"word{k}" for k in rng.integers(0, 3000, 700_000)]
+    texts = [" ".join(words[:size]) for size in (700_000, 350_000, 30_000)]
+    rows = boosted_trees.statistics(pa.array(texts))
+    lengths = [boosted_trees.FEATURES.index(name) for name in ("words", "line_length")]
+    rows = np.delete(rows, lengths, axis=1)
+    assert len(texts[0]) > 5_000_000 and np.allclose(rows, rows[0], rtol=0.01, atol=0.001)
+    share = np.mean([len(set(words[k : k + 1000])) / 1000 for k in range(0, 30_000, 1000)])
+    assert np.allclose(boosted_trees.statistics(pa.array(texts[2:]))[0, boosted_trees.FEATURES.index("distinct_words")], share)
+
+
 def test_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = boosted_trees.document_quality(spark, folder)
