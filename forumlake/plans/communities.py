@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forumlake.functions import enrich as E
 from forumlake.functions.text import code_points, has_visible_char
 from forumlake.functions.time import as_of_literal, parse_iso, whole_hours
-from forumlake.operators.ordered import SIGHTING_ORDER, first_by, last_by, with_day
+from forumlake.operators.ordered import SIGHTING_ORDER, first_by, host_of, last_by, valid_post_id, with_day
 from forumlake.session import prepare, read_table
 
 PAIR = ["community_name", "instance"]
@@ -179,6 +179,25 @@ def community_features(spark: SparkSession, tables_dir: str, as_of: str = "2025-
     ).dropDuplicates(["source_file", "pos"])
 
 
+def community_cards(spark: SparkSession, tables_dir: str, preview: int = 200) -> DataFrame:
+    """What a rater is shown of a community: its latest description and size, and its top post with a preview."""
+    latest = _communities(spark, tables_dir).where(has_visible_char(F.col("community_name"))).groupBy(*PAIR).agg(
+        last_by(["title", "description", "subscribers"], SIGHTING_ORDER, "last")
+    )
+    posts = read_table(spark, tables_dir, "silver_posts").where(valid_post_id()).select(
+        "community_name", host_of(F.col("source_file")).alias("instance"), "post_id", "title", "score", *SIGHTING_ORDER,
+        F.substring("body", 1, preview).alias("text"),
+    )
+    best = F.struct("score", -F.col("post_id"), *SIGHTING_ORDER)
+    tops = posts.groupBy(*PAIR).agg(
+        F.max_by(F.struct("post_id", "title", "text"), best).alias("top"), F.count_distinct("post_id").alias("n_posts")
+    )
+    return latest.join(tops, PAIR, "left").select(
+        *PAIR, "last.*", F.coalesce("n_posts", F.lit(0)).alias("n_posts"), F.col("top.post_id").alias("top_post_id"),
+        F.col("top.title").alias("top_post_title"), F.col("top.text").alias("top_post_text"),
+    )
+
+
 # DuckDB statements of the queries above, used to test them.
 _DAY = "CAST(snapshot_hour AT TIME ZONE 'UTC' AS DATE)"
 _VISIBLE = (
@@ -263,3 +282,17 @@ SELECT DISTINCT source_file, pos, CAST(length(coalesce(description, '')) AS BIGI
          THEN TRY_CAST(published_date AS TIMESTAMPTZ) END) / 3600) AS DOUBLE) AS age_hours
 FROM silver_communities
 """
+
+COMMUNITY_CARDS_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (community_name, instance) community_name, instance, title, description, subscribers
+  FROM silver_communities WHERE {_VISIBLE}
+  ORDER BY community_name, instance, snapshot_hour DESC, source_file DESC, pos DESC),
+p AS (SELECT *, split_part(source_file, '/', 1) AS host FROM silver_posts WHERE post_id <> 0),
+n AS (SELECT community_name, host, count(DISTINCT post_id) AS n_posts FROM p GROUP BY 1, 2),
+t AS (SELECT DISTINCT ON (community_name, host) * FROM p
+  ORDER BY community_name, host, score DESC NULLS LAST, post_id, snapshot_hour DESC, source_file DESC, pos DESC)
+SELECT c.*, coalesce(n_posts, 0) AS n_posts, t.post_id AS top_post_id, t.title AS top_post_title,
+  substring(t.body, 1, 200) AS top_post_text
+FROM c LEFT JOIN n ON n.community_name = c.community_name AND n.host = c.instance
+LEFT JOIN t ON t.community_name = c.community_name AND t.host = c.instance
+"""
