@@ -189,3 +189,23 @@ def test_upgrade_names_every_missing_column(spark, sf001):
     rows = read_table(spark, sf001, "silver_posts").drop("title", "score", "run_id")
     with pytest.raises(SchemaGateError, match="title, score$"):
         lake_care.conform_rows(rows, "posts")
+
+
+def test_repair_sets_wrong_derived_columns_right(spark, sf001, tmp_path):
+    """Three columns of one row, and one of another, are made wrong for the test."""
+    prepare(spark)
+    root = str(tmp_path / "lake")
+    right = read_table(spark, sf001, "silver_posts").dropDuplicates(["source_file", "pos"]).persist()
+    first, second = right.orderBy("source_file", "pos").select("source_file", "pos").limit(2).collect()
+    here = lambda row: (F.col("source_file") == row.source_file) & (F.col("pos") == row.pos)
+    broken = right.withColumns({
+        "engagement_ratio": F.when(here(first), 7.0).otherwise(F.col("engagement_ratio")),
+        "source": F.when(here(first), "posts_other").otherwise(F.col("source")),
+        "created_date": F.when(here(first), None).otherwise(F.col("created_date")),
+        "body_length": F.when(here(second), -1).otherwise(F.col("body_length")).cast("bigint"),
+    })
+    lake.replace_all(broken.withColumns(lake_care.lake_partitions()), f"{root}/silver/posts", silver.SILVER_PARTITIONS)
+    faulty = lake_care.repair_posts(spark, root)
+    assert len(faulty) == len({first.source_file, second.source_file})
+    repaired = silver.read_silver(spark, root, "posts").select(*right.columns)
+    assert repaired.exceptAll(right).count() == 0 and right.exceptAll(repaired).count() == 0
