@@ -13,10 +13,12 @@ exactly one value, since the parser ignores whatever follows the array.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.sources.keys import with_key_parts
+from forumlake.sources.keys import with_day_parts, with_key_parts
 
 END_MARK = "end of payload"
 USED = "used"
@@ -26,7 +28,7 @@ NO_LISTING = "no_listing"
 REJECTED = "rejected"
 
 
-def parse_payloads(files: DataFrame) -> DataFrame:
+def parse_payloads(files: DataFrame, with_parts: Callable[[DataFrame], DataFrame] = with_key_parts) -> DataFrame:
     """Add key parts, ``doc`` (the parsed payload) and ``parseable``.
 
     Input needs ``file_key`` and ``payload``; other columns pass through.
@@ -35,7 +37,7 @@ def parse_payloads(files: DataFrame) -> DataFrame:
     first, second, third = (F.try_variant_get(wrapped, f"$[{k}]", "variant") for k in range(3))
     ended = F.try_variant_get(second, "$", "string") == END_MARK
     parseable = first.isNotNull() & ended & third.isNull()
-    return with_key_parts(files).withColumns(
+    return with_parts(files).withColumns(
         {"doc": F.when(parseable, first), "parseable": F.coalesce(parseable, F.lit(False))}
     )
 
@@ -124,6 +126,27 @@ def classify_snapshot_files(
     return out.withColumn("listing", F.when(F.col("status") == USED, listing))
 
 
+def decide_daily_files(files: DataFrame, entity: str) -> DataFrame:
+    """``file_key`` and ``status`` of an entity's files where a whole day has one snapshot.
+
+    All files below a day's folder compete, whether or not their keys name an
+    hour. The first parseable one by key is the day's, with a listing or not.
+    Only keys and flags are shuffled; keys must be unique.
+    """
+    parsed = parse_payloads(files, with_day_parts).where(F.col("entity") == entity)
+    listed = listing_of(F.col("doc"), F.col("entity")).isNotNull()
+    day = F.regexp_replace("file_key", "(hour=[0-9]{2}/)?[^/]*$", "")
+    flags = parsed.select("file_key", day.alias("folder"), "parseable", listed.alias("listed"))
+    first = Window.partitionBy("folder").orderBy(F.desc("parseable"), "file_key")
+    status = (
+        F.when(~F.col("parseable"), F.lit(UNPARSABLE))
+        .when(F.col("place") > 1, F.lit(SUPERSEDED))
+        .when(~F.col("listed"), F.lit(NO_LISTING))
+        .otherwise(F.lit(USED))
+    )
+    return flags.withColumn("place", F.row_number().over(first)).select("file_key", status.alias("status"))
+
+
 def explode_views(used: DataFrame) -> DataFrame:
     """One row per element of ``listing``: ``pos`` (0-based) and ``view``."""
     return used.select("*", F.posexplode("listing").alias("pos", "view")).drop("listing")

@@ -15,6 +15,7 @@ from forumlake.functions.text import first_path_segment
 from forumlake.operators.merge import ORDER, ranked_feed_rows
 from forumlake.operators.ordered import lower_median, valid_post_id, with_day
 from forumlake.operators.quality import satisfies_rules
+from forumlake.plans.gold import GOLD_COMMUNITIES_SQL, GOLD_POSTS_SQL, gold_rows
 from forumlake.session import prepare, read_table
 
 
@@ -126,6 +127,23 @@ def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage_table(posts, feeds, "posts").unionByName(coverage_table(comms, feeds, "communities"))
 
 
+def feed_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity, day and feed: gold rows that it appears in, supplied the values of, or alone found."""
+    posts, comms, feeds = _tables(spark, tables_dir, "silver_posts", "silver_communities", "feed_config")
+    found = []
+    for entity, silver in (("posts", posts), ("communities", comms)):
+        gold = gold_rows(silver, feeds, entity).select("day", F.array_distinct("sources").alias("feeds"))
+        each = gold.select("day", F.size("feeds").alias("n"), F.posexplode("feeds").alias("place", "source"))
+        found.append(
+            each.groupBy(F.lit(entity).alias("entity"), "day", "source").agg(
+                F.count(F.lit(1)).alias("gold_rows"), F.count_if(F.col("place") == 0).alias("supplied"),
+                F.count_if(F.col("n") == 1).alias("exclusive"),
+            )
+        )
+    both = found[0].unionByName(found[1])
+    return both.withColumn("exclusive_share", F.col("exclusive") / F.col("gold_rows"))
+
+
 def _group_stats(ranked: DataFrame, entity: str) -> DataFrame:
     """One row per gold group with its winner, rule outcome and sighting stats."""
     key = C.KEY[entity]
@@ -612,3 +630,16 @@ SELECT coalesce(e.entity, f.entity) AS entity, coalesce(e.column_name, f.column_
        WHEN e.expected_type = f.found_type THEN 'ok' ELSE 'wrong_type' END AS status
 FROM expected e FULL OUTER JOIN found f ON e.entity = f.entity AND e.column_name = f.column_name
 """
+
+# What each feed adds to the gold rows of both entities.
+FEED_CONTRIBUTION_SQL = f"""
+WITH gold AS (
+  SELECT 'posts' AS entity, day, sources FROM ({GOLD_POSTS_SQL})
+  UNION ALL SELECT 'communities', day, sources FROM ({GOLD_COMMUNITIES_SQL})
+), each AS (
+  SELECT entity, day, sources, unnest(list_distinct(sources)) AS source FROM gold
+)
+SELECT entity, day, source, count(*) AS gold_rows, count_if(sources[1] = source) AS supplied,
+  count_if(len(list_distinct(sources)) = 1) AS exclusive, exclusive / gold_rows AS exclusive_share
+FROM each GROUP BY entity, day, source
+"""

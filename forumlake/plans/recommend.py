@@ -37,10 +37,15 @@ def description_embeddings(communities: DataFrame, dims: int = DIMS, table: str
         last_by(["description", "title"], SIGHTING_ORDER, "l")
     )
     text = F.when(F.col("l.description") != "", F.col("l.description")).otherwise(F.col("l.title"))
-    tf = with_embeddings(latest.select(*PAIR, text.alias("text")), table, dims).select(
+    return weighted_embeddings(latest.select(*PAIR, text.alias("text")), dims, table)
+
+
+def weighted_embeddings(texts: DataFrame, dims: int = DIMS, table: str | None = None) -> DataFrame:
+    """Sparse unit vectors of communities' ``text``, in which rare words weigh more."""
+    tf = with_embeddings(texts, table, dims).select(
         *PAIR, F.posexplode("embedding").alias("idx", "tf")
     ).where("tf > 0")
-    n_docs = latest.count()
+    n_docs = texts.count()
     df = tf.groupBy("idx").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1)) + 1
     weighted = tf.join(df, "idx").withColumn("w", F.col("tf") * idf)

@@ -137,7 +137,7 @@ def write_silver(
         rows = rows.withColumns(lake.hour_partition_columns())
         if full_rebuild:
             lake.replace_all(rows, f"{lake_root}/silver/{entity}", SILVER_PARTITIONS)
-            _write_quarantine(classified, lake_root, entity, run_id)
+            write_quarantine(classified, lake_root, entity, run_id)
             return
         touched = [
             tuple(r)
@@ -147,7 +147,7 @@ def write_silver(
         ]
         touched = touched + [tuple(t) for t in extra_touched]
         lake.write_partitions(rows, f"{lake_root}/silver/{entity}", SILVER_PARTITIONS, touched)
-        _write_quarantine(classified, lake_root, entity, run_id, touched)
+        write_quarantine(classified, lake_root, entity, run_id, touched)
     finally:
         classified.unpersist()
 
@@ -156,8 +156,9 @@ def read_silver(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
     return lake.read_partitioned(spark, f"{lake_root}/silver/{entity}", silver_schema(entity))
 
 
-def _write_quarantine(
-    classified: DataFrame, lake_root: str, entity: str, run_id: str, touched: list[tuple] | None = None
+def write_quarantine(
+    classified: DataFrame, lake_root: str, entity: str, run_id: str, touched: list[tuple] | None = None,
+    partitions: list[str] = SILVER_PARTITIONS,
 ) -> None:
     """Unusable files with reason and payload, beside the lake and partitioned like it.
 
@@ -171,23 +172,25 @@ def _write_quarantine(
     rows = classified.where(F.col("status") != B.USED).select(
         "file_key", "entity", "snapshot_hour", "written_at", reason.alias("reason"), "payload",
         F.lit(run_id).alias("run_id"), "tag",
-    ).withColumns(lake.hour_partition_columns())
+    ).withColumns({k: v for k, v in lake.hour_partition_columns().items() if k in partitions})
     if touched is None:
-        lake.replace_all(rows, root, SILVER_PARTITIONS)
+        lake.replace_all(rows, root, partitions)
         return
     names = {"/".join(v for v in values if v is not None) for values in touched}
-    held = read_quarantine(classified.sparkSession, lake_root, entity).select(*SILVER_PARTITIONS)
-    held = held.where(F.concat_ws("/", *SILVER_PARTITIONS).isin(list(names))).distinct().collect()
-    lake.write_partitions(rows, root, SILVER_PARTITIONS, held)
+    held = read_quarantine(classified.sparkSession, lake_root, entity, partitions).select(*partitions)
+    held = held.where(F.concat_ws("/", *partitions).isin(list(names))).distinct().collect()
+    lake.write_partitions(rows, root, partitions, held)
 
 
-def read_quarantine(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
+def read_quarantine(
+    spark: SparkSession, lake_root: str, entity: str, partitions: list[str] = SILVER_PARTITIONS
+) -> DataFrame:
     """All quarantined files of an entity, with their payloads and the run that set them aside."""
     schema = C.struct_type(
         [
             ("file_key", "string"), ("entity", "string"), ("snapshot_hour", "timestamp"), ("written_at", "timestamp"),
             ("reason", "string"), ("payload", "string"), ("run_id", "string"),
-            *((name, "string") for name in SILVER_PARTITIONS),
+            *((name, "string") for name in partitions),
         ]
     )
     return lake.read_if_written(spark, f"{lake_root}/quarantine/{entity}", schema)

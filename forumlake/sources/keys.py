@@ -14,6 +14,10 @@ KEY_PATTERN = (
     r"^([^/]*)/([^/]*)/([^/]*)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/([^/]*)$"
 )
 
+DAY_KEY_PATTERN = (
+    r"^([^/]*)/([^/]*)/([^/]*)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/(?:hour=[0-9]{2}/)?([^/]*)$"
+)
+
 
 def _part(key: Column, i: int) -> Column:
     return F.regexp_extract(key, KEY_PATTERN, i)
@@ -44,6 +48,19 @@ def with_key_parts(df: DataFrame, key: str = "file_key") -> DataFrame:
     )
 
 
+def with_day_parts(df: DataFrame, key: str = "file_key") -> DataFrame:
+    """Like :func:`with_key_parts` for day-level keys, which may lack the hour; ``snapshot_hour`` is midnight."""
+    parts = {name: F.regexp_extract(key, DAY_KEY_PATTERN, k) for k, name in enumerate(["host", "entity", "tag"], 1)}
+    date = F.concat_ws("-", *(F.regexp_extract(key, DAY_KEY_PATTERN, k) for k in (4, 5, 6)))
+    return df.withColumns(
+        parts
+        | {
+            "snapshot_hour": F.try_to_timestamp(date, F.lit("yyyy-MM-dd")),
+            "file_name": F.regexp_extract(key, DAY_KEY_PATTERN, 7),
+        }
+    )
+
+
 def partition_path(ts: Column, with_hour: bool = True) -> Column:
     """Zero-padded ``year=YYYY/month=MM/day=DD[/hour=HH]`` for a timestamp."""
     parts = [
