@@ -9,7 +9,8 @@ from forumlake.functions import enrich as E
 from forumlake.functions.text import code_points, has_visible_char
 from forumlake.functions.time import as_of_literal, parse_iso, whole_hours
 from forumlake.operators.ordered import SIGHTING_ORDER, first_by, host_of, last_by, valid_post_id, with_day
-from forumlake.session import prepare, read_table
+from forumlake.session import new_work_dir, prepare, read_table
+from forumlake.sources import lake
 
 PAIR = ["community_name", "instance"]
 
@@ -95,6 +96,8 @@ def dormant_communities(spark: SparkSession, tables_dir: str, min_days: int = 14
 
 
 HISTORY_VALUES = ["title", "description", "is_nsfw"]
+# Parts of the stored history, by a hash of the community.
+HISTORY_BUCKETS = 16
 
 
 def history_versions(rows: DataFrame) -> DataFrame:
@@ -102,67 +105,64 @@ def history_versions(rows: DataFrame) -> DataFrame:
 
     A version starts at the first sighting and at each sighting whose values
     differ from the previous one in (snapshot_hour, source_file, pos) order.
-    Exact repeated rows are collapsed first, so they never start a version.
-    Each version keeps its first and last sighting, which is all a later
-    merge needs to split it correctly when late sightings arrive.
+    Copies of a row follow each other and never start a version.
     """
-    vals = HISTORY_VALUES
-    distinct = rows.select(*PAIR, *SIGHTING_ORDER, *vals).distinct()
     w = Window.partitionBy(*PAIR).orderBy(*SIGHTING_ORDER)
-    prev = F.struct(*[F.lag(v).over(w) for v in vals])
-    cur = F.struct(*[F.col(v) for v in vals])
-    is_start = (F.row_number().over(w) == 1) | ~cur.eqNullSafe(prev)
-    marked = distinct.withColumn("_start", is_start.cast("int"))
-    numbered = marked.withColumn(
-        "_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    versions = numbered.groupBy(*PAIR, "_version").agg(
-        first_by(SIGHTING_ORDER + vals, SIGHTING_ORDER, "f"),
-        last_by(SIGHTING_ORDER, SIGHTING_ORDER, "l"),
-    )
-    wv = Window.partitionBy(*PAIR).orderBy("_version")
-    nxt = F.lead("f.snapshot_hour").over(wv)
-    return versions.select(
-        *PAIR,
-        F.col("f.snapshot_hour").alias("valid_from"),
-        nxt.alias("valid_to"),
-        *[F.col(f"f.{v}").alias(v) for v in vals],
-        F.lead("_version").over(wv).isNull().alias("is_current"),
-        F.col("f.source_file").alias("from_file"),
-        F.col("f.pos").alias("from_pos"),
-        F.col("l.snapshot_hour").alias("last_hour"),
-        F.col("l.source_file").alias("last_file"),
-        F.col("l.pos").alias("last_pos"),
+    seen = rows.select(*PAIR, *SIGHTING_ORDER, F.struct(*HISTORY_VALUES).alias("values"))
+    changed = ~F.col("values").eqNullSafe(F.lag("values").over(w))
+    starts = seen.withColumn("starts", changed).where("starts")
+    following = F.lead("snapshot_hour").over(w)
+    return starts.select(
+        *PAIR, F.col("snapshot_hour").alias("valid_from"), following.alias("valid_to"), "values.*",
+        F.lead(F.lit(True)).over(w).isNull().alias("is_current"),
+        F.col("source_file").alias("from_file"), F.col("pos").alias("from_pos"),
     )
 
 
-def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merge new sightings into a version history, closing superseded versions.
+def outdated_communities(history: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The communities whose history changes with ``new_rows``.
 
-    Only communities present in ``new_rows`` are recomputed: the first and
-    last sighting of each existing version are replayed with the new
-    sightings; other histories pass through unchanged. Replaying the same
-    rows again gives the same history.
+    New rows that come after the start of the current version and repeat its
+    values change nothing. That is nearly all of them.
     """
-    vals = HISTORY_VALUES
-    touched = new_rows.select(*PAIR).distinct()
-    old = history.join(touched, PAIR, "left_semi")
-    firsts = old.select(*PAIR, F.col("valid_from").alias("snapshot_hour"),
-                        F.col("from_file").alias("source_file"), F.col("from_pos").alias("pos"), *vals)
-    lasts = old.select(*PAIR, F.col("last_hour").alias("snapshot_hour"),
-                       F.col("last_file").alias("source_file"), F.col("last_pos").alias("pos"), *vals)
-    fresh = new_rows.select(*PAIR, *SIGHTING_ORDER, *vals)
-    rebuilt = history_versions(firsts.unionByName(lasts).unionByName(fresh))
-    kept = history.join(touched, PAIR, "left_anti")
-    return kept.unionByName(rebuilt)
-
-
-def community_history_scd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned history of each community's title, description and NSFW flag."""
-    c = _communities(spark, tables_dir)
-    return history_versions(c).select(
-        *PAIR, "valid_from", "valid_to", *HISTORY_VALUES, "is_current"
-    )
+    start = F.struct("valid_from", "from_file", "from_pos")
+    current = history.where("is_current").select(*PAIR, start.alias("start"), F.struct(*HISTORY_VALUES).alias("current"))
+    fits = F.struct(*HISTORY_VALUES).eqNullSafe(F.col("current")) & (F.struct(*SIGHTING_ORDER) >= F.col("start"))
+    joined = new_rows.select(*PAIR, *SIGHTING_ORDER, *HISTORY_VALUES).join(current, PAIR, "left")
+    return joined.where(~F.coalesce(fits, F.lit(False))).select(*PAIR).distinct()
+
+
+def merge_history(new_rows: DataFrame, silver: DataFrame, table_root: str, buckets: int = HISTORY_BUCKETS) -> list[int]:
+    """Merge new sightings into the stored history, closing the versions that they end.
+
+    Histories that change are built again from ``silver``, which holds the new
+    rows too, so late rows fall into their place and repeated runs change
+    nothing. Only buckets of the table with such a history are rewritten;
+    returns them.
+    """
+    spark = silver.sparkSession
+    bucket = F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int")
+    schema = history_versions(silver).withColumn("bucket", bucket).schema
+    history = lake.read_if_written(spark, table_root, schema)
+    outdated = outdated_communities(history, new_rows).withColumn("bucket", bucket).checkpoint()
+    touched = [r[0] for r in outdated.select("bucket").distinct().collect()]
+    if touched:
+        kept = history.where(F.col("bucket").isin(touched)).join(outdated.select(*PAIR), PAIR, "left_anti")
+        rebuilt = history_versions(silver.join(outdated.select(*PAIR), PAIR, "left_semi")).withColumn("bucket", bucket)
+        # The kept histories are read from the buckets that they will replace.
+        lake.write_partitions(kept.unionByName(rebuilt).checkpoint(), table_root, ["bucket"])
+    return touched
+
+
+def community_history_scd(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Versioned history of each community's title, description and NSFW flag, merged month by month."""
+    silver = _communities(spark, tables_dir)
+    root = table_root or new_work_dir(spark, "community-history") + "/versions"
+    month = F.trunc("snapshot_hour", "month")
+    for (own,) in sorted(silver.select(month).distinct().collect()):
+        merge_history(silver.where(month == F.lit(own)), silver.where(month <= F.lit(own)), root)
+    schema = history_versions(silver).schema
+    return lake.read_if_written(spark, root, schema).select(*PAIR, "valid_from", "valid_to", *HISTORY_VALUES, "is_current")
 
 
 def community_features(spark: SparkSession, tables_dir: str, as_of: str = "2025-04-01T00:00:00Z",

@@ -23,7 +23,7 @@ from forumlake.operators.ordered import (
     valid_post_id,
     with_day,
 )
-from forumlake.session import prepare, read_table
+from forumlake.session import new_work_dir, prepare, read_table
 from forumlake.sources import lake
 
 
@@ -408,9 +408,42 @@ def current_state_view(state: DataFrame) -> DataFrame:
     )
 
 
-def post_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per post with its latest sighting, upserted from all silver days."""
-    return current_state_view(post_current_state_table(_posts(spark, tables_dir)))
+# Post ids that share a part of the current-state table. Servers number posts as
+# they come, so a day's posts fall into the latest parts.
+STATE_ID_RANGE = 1 << 20
+
+
+def upsert_current_state(rows: DataFrame, table_root: str, id_range: int = STATE_ID_RANGE) -> None:
+    """Upsert a batch of post sightings into the current-state table at ``table_root``.
+
+    Only the ranges of post ids that the batch touches are read, merged and
+    rewritten. Replaying a batch changes nothing.
+    """
+    spark = rows.sparkSession
+    part = F.floor(F.col("post_id") / id_range).cast("bigint")
+    batch = post_current_state_table(rows).withColumn("id_range", part).checkpoint()
+    touched = [r[0] for r in batch.select("id_range").distinct().collect()]
+    if not touched:
+        return
+    existing = lake.read_if_written(spark, table_root, batch.schema).where(F.col("id_range").isin(touched))
+    merged = post_current_state_table(rows.limit(0), existing.unionByName(batch).drop("id_range"))
+    # The existing rows are read from the parts that they will replace.
+    lake.write_partitions(merged.withColumn("id_range", part).checkpoint(), table_root, ["id_range"])
+
+
+def read_current_state(spark: SparkSession, table_root: str) -> DataFrame:
+    return current_state_view(spark.read.parquet(table_root).drop("id_range"))
+
+
+def post_current_state(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """One row per post with its latest sighting, from a stored table upserted month by month."""
+    rows = _posts(spark, tables_dir)
+    root = table_root or new_work_dir(spark, "post-state") + "/posts"
+    month = F.trunc("snapshot_hour", "month")
+    months = sorted(rows.where(valid_post_id()).select(month).distinct().collect())
+    for (own,) in months:
+        upsert_current_state(rows.where(month == F.lit(own)), root)
+    return read_current_state(spark, root) if months else current_state_view(post_current_state_table(rows))
 
 
 def post_engagement_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -699,29 +732,3 @@ SELECT DISTINCT source_file, pos,
   CAST(length(coalesce(body, '')) AS BIGINT) AS body_length
 FROM silver_posts
 """
-
-
-STATE_BUCKETS = 64
-
-
-def upsert_current_state(rows: DataFrame, table_root: str, buckets: int = STATE_BUCKETS) -> None:
-    """Upsert a batch of post sightings into the current-state table at ``table_root``.
-
-    The table is partitioned by a hash bucket of ``post_id``; only buckets
-    the batch touches are read, merged and rewritten, so a daily upsert costs
-    the day's posts, not the whole history. Replaying a batch changes nothing.
-    """
-    spark = rows.sparkSession
-    bucket = F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int")
-    batch = post_current_state_table(rows).withColumn("bucket", bucket)
-    touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    existing = lake.read_if_written(spark, table_root, batch.schema).where(F.col("bucket").isin(touched))
-    merged = post_current_state_table(rows.limit(0), existing.unionByName(batch).drop("bucket"))
-    merged = merged.withColumn("bucket", bucket).checkpoint()
-    lake.write_partitions(merged, table_root, ["bucket"], [(b,) for b in touched])
-
-
-def read_current_state(spark: SparkSession, table_root: str) -> DataFrame:
-    return current_state_view(spark.read.parquet(table_root).drop("bucket"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forumlake.functions.text import has_visible_char
 from forumlake.functions.time import week_start
+from forumlake.operators.ordered import SIGHTING_ORDER, last_by
 from forumlake.session import checkpoint_root, prepare, read_table
 
 PAIR = ["community_name", "instance"]
@@ -203,14 +204,16 @@ def _log_odds(p):
     return F.log(p / (F.lit(1.0) - p))
 
 
-def like_predictions(ratings: DataFrame, cutoff: str = PREDICT_CUTOFF,
-                     rater_prior: float = 1.0, community_prior: float = 3.0) -> DataFrame:
+def like_predictions(ratings: DataFrame, communities: DataFrame, cutoff: str = PREDICT_CUTOFF,
+                     rater_prior: float = 1.0, community_prior: float = 3.0, flag_prior: float = 10.0) -> DataFrame:
     """Predict current opinions after ``cutoff`` from opinions before it.
 
     A smoothed log-odds model learned from the training opinions: the rater's
     own like rate plus how much other raters' liking of the community departs
-    from the overall rate. Both rates shrink toward the overall rate with the
-    given prior weights, so unseen raters and communities fall back to it.
+    from the overall rate. With the given prior weights, a rater's rate shrinks
+    toward the overall one. A community's shrinks toward that of communities
+    with the same NSFW flag, as last seen in silver before ``cutoff``; one that
+    silver does not know shrinks toward that of others unknown.
     """
     lat = latest_opinions(ratings)
     cut = F.lit(cutoff).cast("timestamp")
@@ -224,9 +227,16 @@ def like_predictions(ratings: DataFrame, cutoff: str = PREDICT_CUTOFF,
     by_comm = train.groupBy(*PAIR).agg(
         F.sum(F.col("liked").cast("double")).alias("_cl"), F.count(F.lit(1)).alias("_cn")
     )
-    t = test.join(by_rater, "rater_id", "left").join(by_comm, PAIR, "left")
+    flags = communities.where(F.col("snapshot_hour") < cut).groupBy(*PAIR).agg(last_by(["is_nsfw"], SIGHTING_ORDER, "last"))
+    flags = flags.select(*PAIR, F.col("last.is_nsfw").alias("is_nsfw"))
+    by_flag = train.join(flags, PAIR, "left").groupBy(F.col("is_nsfw").alias("flag")).agg(
+        ((F.count_if("liked") + flag_prior * base) / (F.count(F.lit(1)) + flag_prior)).alias("_flag_rate")
+    )
+    t = test.join(by_rater, "rater_id", "left").join(by_comm, PAIR, "left").join(flags, PAIR, "left")
+    # At most three rows: NSFW, not NSFW and unknown.
+    t = t.join(F.broadcast(by_flag), F.col("is_nsfw").eqNullSafe(F.col("flag")), "left")
     rr = (F.coalesce("_rl", F.lit(0.0)) + F.lit(rater_prior * base)) / (F.coalesce("_rn", F.lit(0)) + rater_prior)
-    cr = (F.coalesce("_cl", F.lit(0.0)) + F.lit(community_prior * base)) / (
+    cr = (F.coalesce("_cl", F.lit(0.0)) + community_prior * F.coalesce("_flag_rate", F.lit(base))) / (
         F.coalesce("_cn", F.lit(0)) + community_prior
     )
     score = _log_odds(rr) + _log_odds(cr) - _log_odds(F.lit(base))
@@ -235,7 +245,8 @@ def like_predictions(ratings: DataFrame, cutoff: str = PREDICT_CUTOFF,
 
 def like_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each rater likes each community they rated after the cutoff."""
-    return like_predictions(_ratings(spark, tables_dir)).drop("liked")
+    communities = read_table(spark, tables_dir, "silver_communities")
+    return like_predictions(_ratings(spark, tables_dir), communities).drop("liked")
 
 
 def recommendation_accuracy(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -245,7 +256,8 @@ def recommendation_accuracy(spark: SparkSession, tables_dir: str, threshold: flo
     of like is ``p_like >= threshold``. One row per rater plus an ``all`` row:
     the confusion matrix, precision of predicted likes, and accuracy.
     """
-    pred = like_predictions(_ratings(spark, tables_dir)).withColumn(
+    communities = read_table(spark, tables_dir, "silver_communities")
+    pred = like_predictions(_ratings(spark, tables_dir), communities).withColumn(
         "pred", F.col("p_like") >= F.lit(threshold)
     )
     cells = [

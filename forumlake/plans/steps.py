@@ -159,13 +159,15 @@ def silver_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Post silver split per configured feed and re-united in merge priority order."""
+    """Post silver of the configured feeds, each row with its feed's place in the merge order; one scan."""
     prepare(spark)
     silver = read_table(spark, tables_dir, "silver_posts")
     feeds = read_table(spark, tables_dir, "feed_config")
-    tags = [t for _, t in feed_ranks(feeds, "posts")]
-    frames = {t: silver.where(F.col("source") == f"posts_{t}") for t in tags}
-    return union_feeds(frames, "posts")
+    tags = [tag for _, tag in feed_ranks(feeds, "posts")]
+    sources = F.array(*(F.lit(f"posts_{tag}") for tag in tags)).cast("array<string>")
+    place = (F.array_position(sources, F.col("source")) - 1).cast("int")
+    placed = silver.withColumns({"gold_rank": place, "tag": F.regexp_replace("source", "^posts_", "")})
+    return placed.where("gold_rank >= 0")
 
 
 # DuckDB statements of some steps above, used to test them.

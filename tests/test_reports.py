@@ -189,13 +189,27 @@ def _auc(pairs):
     return wins / (len(pos) * len(neg))
 
 
-def test_like_predictor_beats_rater_baseline(spark, sf01):
-    preds = ratings.like_predictions(read_table(spark, sf01, "community_ratings")).collect()
+@pytest.mark.parametrize("which", ["sf01", "sf1"])
+def test_like_predictor_beats_rater_baseline(spark, request, which):
+    d = request.getfixturevalue(which)
+    opinions, communities = (read_table(spark, d, name) for name in ("community_ratings", "silver_communities"))
+    preds = ratings.like_predictions(opinions, communities).collect()
     auc = _auc([(r["p_like"], r["liked"]) for r in preds])
-    assert auc >= 0.70
+    train = defaultdict(list)
+    for r in ratings.latest_opinions(opinions).where(F.col("rated_at") < ratings.PREDICT_CUTOFF).collect():
+        train[r.rater_id].append(r.liked)
+    own = {rater: sum(likes) / len(likes) for rater, likes in train.items()}
+    assert auc >= max(0.70, 0.05 + _auc([(own.get(r["rater_id"], 0.5), r["liked"]) for r in preds]))
     assert all(0.0 <= r["p_like"] <= 1.0 for r in preds)
 
 
+def test_quarantined_payloads_stay_readable(spark, odd, tmp_path):
+    aside = {r.file_key for r in bronze_reports.quarantine_report(spark, odd, str(tmp_path)).collect()}
+    stored = {r.file_key: r.payload for r in silver.read_quarantine(spark, str(tmp_path), "files").collect()}
+    payloads = {r.file_key: r.payload for r in read_table(spark, odd, "snapshot_files").collect()}
+    assert stored.keys() == aside and all(payloads[key] == payload for key, payload in stored.items())
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_row_accounting_and_null_profile_match_python(spark, request, which):
     d = request.getfixturevalue(which)
