@@ -32,6 +32,8 @@ END_ID = 1
 SHARD_DOCUMENTS = 8192  # at most; shards are planned half as large, since topics differ in size
 ENCODED_DOCUMENTS = 1024  # encoded at once
 COMMON = 8  # a term in more than one of so many documents has its weights in a full row
+NEAREST = 64  # neighbours put in order at first
+DROP_SHARE = 8  # used documents leave the index when they make up one in so many
 K1, B = 1.2, 0.75
 TOPICS = 64
 TOPIC_BITS, TOPIC_DEPTH = 6, 10  # a document's nearest topics, nearest first, in one number
@@ -73,12 +75,17 @@ def _terms(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 class LexicalIndex:
-    """BM25 weights of a shard's rests by term; terms are token ids."""
+    """BM25 weights of a shard's rests by term; terms are token ids.
+
+    Rests that were used are dropped from time to time, so that a search
+    weighs little more than those that can still be chosen.
+    """
 
     def __init__(self, rests: list[np.ndarray], collection: Collection):
         documents, terms, times, sizes = _terms(rests)
         order = np.argsort(terms, kind="stable")
         self.documents, self.count = documents[order], len(rests)
+        self.numbers = np.arange(len(rests))  # of the documents still held
         self.weights = collection.weights(terms, times, sizes)[order]
         self.terms, self.starts, self.spread = np.unique(terms[order], return_index=True, return_counts=True)
         common = np.flatnonzero(self.spread * COMMON > self.count)
@@ -89,20 +96,43 @@ class LexicalIndex:
             own = slice(self.starts[k], self.starts[k] + self.spread[k])
             self.rows[row, self.documents[own]] = self.weights[own]
 
+    def _keep(self, held: np.ndarray) -> None:
+        """Drop all but the ``held`` documents; their weights stay as they are."""
+        posted = held[self.documents]
+        before = np.append(0, np.cumsum(posted))
+        ends = before[self.starts + self.spread]
+        self.starts = before[self.starts]
+        self.spread = ends - self.starts
+        self.documents, self.weights = (np.cumsum(held) - 1)[self.documents[posted]], self.weights[posted]
+        self.rows, self.numbers = np.ascontiguousarray(self.rows[:, held]), self.numbers[held]
+        self.count = len(self.numbers)
+
     def scores(self, ids: np.ndarray) -> np.ndarray:
-        """BM25 score of every document for all terms of ``ids``."""
+        """BM25 score of every document still held for all terms of ``ids``."""
         own = np.searchsorted(self.terms, np.unique(ids))
         rows = self.row[own]
-        rare, asked = own[rows < 0], np.zeros(len(self.rows))
-        asked[rows[rows >= 0]] = 1
+        rare = own[rows < 0]
         documents, _ = gather(self.documents, self.starts[rare], self.spread[rare])
         weights, _ = gather(self.weights, self.starts[rare], self.spread[rare])
-        return np.bincount(documents, weights, self.count) + asked @ self.rows
-
-    def neighbours(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused documents, best first."""
-        left = np.flatnonzero(unused)
-        return left[np.argsort(-self.scores(ids)[left], kind="stable")]
+        total = np.bincount(documents, weights, self.count).astype(np.float64)  # whole numbers if there are none
+        for row in rows[rows >= 0]:  # one after the other, as most common terms are not asked for
+            total += self.rows[row]
+        return total
+
+    def neighbours(self, ids: np.ndarray, unused: np.ndarray, most: int | None = None) -> np.ndarray:
+        """Unused documents, best first; the best ``most`` of them, and their equals, if given.
+
+        A document once used must stay so.
+        """
+        held = unused[self.numbers]
+        if held.sum() * DROP_SHARE < self.count * (DROP_SHARE - 1):
+            self._keep(held)
+            held = np.ones(self.count, dtype=bool)
+        found, order = self.numbers[held], -self.scores(ids)[held]
+        if most is not None and most < len(order):
+            near = order <= np.partition(order, most)[most]
+            found, order = found[near], order[near]
+        return found[np.argsort(order, kind="stable")]
 
 
 def pack_shard(
@@ -119,13 +149,13 @@ def pack_shard(
         sequence, room = [], window
         queue = iter([seed])
         seed_ids, seed = rests[seed], None
-        searched = False
+        searches = iter((NEAREST, None))  # all others only where the nearest don't fill the window
         while room:
             at = next(queue, None)
             if at is None:
-                if searched:
+                if not unused.any():
                     break
-                queue, searched = iter(index.neighbours(seed_ids, unused)), True
+                queue = iter(index.neighbours(seed_ids, unused, next(searches)))
                 continue
             size = min(room, len(rests[at]) - taken)
             sequence.append((int(at), taken, size))

@@ -80,3 +80,18 @@ def test_similar_documents_meet_from_the_whole_corpus(spark, tokenizer_dir):
         found[piece.sequence_id].append(piece.doc_id % 10)
     alike = sum(max(own.count(t) for t in own) for own in found.values())
     assert alike > 0.8 * len(pieces)
+
+
+def test_used_documents_leave_the_index_and_the_order_stays():
+    rng = np.random.default_rng(2)
+    documents = [(rng.zipf(1.3, 200) % 700).astype(np.uint32) for _ in range(150)]
+    documents += documents[:50]  # equal scores
+    collection = packing.Collection.of(documents)
+    index, unused = packing.LexicalIndex(documents, collection), np.ones(200, dtype=bool)
+    for seed in range(0, 150, 10):
+        unused[rng.choice(200, 15)] = False
+        fresh = packing.LexicalIndex(documents, collection).neighbours(documents[seed], unused).tolist()
+        assert index.neighbours(documents[seed], unused).tolist() == fresh
+        nearest = index.neighbours(documents[seed], unused, 9).tolist()
+        assert nearest == fresh[: len(nearest)] and len(nearest) >= min(9, len(fresh))
+    assert index.count < 120 and index.rows.shape[1] == index.count
