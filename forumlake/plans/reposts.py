@@ -35,7 +35,8 @@ def near_copies(posts: DataFrame, min_words: int = MIN_WORDS, percent: int = SHA
     begin = F.min(F.struct("first_seen", "post_id")).alias("begin")
     classes = known.groupBy("id").agg(begin, F.first("elements").alias("elements")).checkpoint()
     pairs = similar_sets(classes.select("id", "elements"), percent).withColumn("similarity", F.col("shared") / F.col("total"))
-    links = pairs.select("id", "other_id", "similarity").union(pairs.select("other_id", "id", "similarity"))
+    back = F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id"), "similarity")
+    links = pairs.select(F.inline(F.array(F.struct("id", "other_id", "similarity"), back)))
     links = links.union(classes.select("id", "id", F.lit(1.0)))
     begins = classes.select(F.col("id").alias("other_id"), "begin")
     first = links.join(begins, "other_id").groupBy("id").agg(F.min(F.struct("begin", "similarity")).alias("first"))

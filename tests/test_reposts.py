@@ -8,7 +8,7 @@ import unicodedata
 
 import pytest
 
-from forumlake.operators.similarity import similar_sets
+from forumlake.operators.similarity import likely_pairs, similar_sets
 from forumlake.plans import reposts
 
 
@@ -68,3 +68,22 @@ def test_a_common_phrase_brings_no_posts_together(spark):
     triples = reposts.word_triples(reposts.words_of(df.text)).alias("elements")
     assert similar_sets(df.where("post_id < 300").select(df.post_id.alias("id"), triples), 80).count() == 0
     assert reposts.near_copies(df.limit(0)).collect() == []
+
+
+def test_chance_brings_few_sets_together(spark):
+    """Made-up sets from few elements: most pairs share a rare one, and only near copies are compared whole."""
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(4000), rng.choice([1, 2, 5, 19, 20, 21, 40, 60, 100, 200]))) for _ in range(400)]
+    for own in sets[:200]:
+        changed = rng.randrange(len(own) // 5 + 1)
+        kept = set(rng.sample(sorted(own), len(own) - changed))
+        sets.append(kept | set(rng.sample(range(4000), rng.randrange(changed + 1))))
+    df = spark.createDataFrame([(k, sorted(own)) for k, own in enumerate(sets)], "id long, elements array<long>")
+    want = {
+        (k, j, len(own & other), len(own | other))
+        for j, other in enumerate(sets) for k, own in enumerate(sets[:j]) if len(own & other) * 5 >= len(own | other) * 4
+    }
+    assert len(want) > 100
+    assert {tuple(r) for r in similar_sets(df, 80).collect()} == want
+    large = df.where("size(elements) >= 40")
+    assert likely_pairs(large, 80).count() < 300
